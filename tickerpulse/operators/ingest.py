@@ -10,7 +10,9 @@ merging runs one at a time, in any order, in any micro-batching, or all at
 once gives the same table, and merging the same rows twice changes nothing.
 
 The ``tickers`` array holds every symbol any observation of the item ever
-mentioned: links only grow.  Exploding it gives the link tables.
+mentioned: links only grow.  Exploding it gives the link tables.  The
+``usernames`` array likewise holds every username any observation used, so
+the author dimension comes from the stored items alone.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ _POST_CONTENT = ["community", "username", "title", "selftext", "url", "permalink
 _POST_COUNTERS = ["score", "num_comments"]
 _COMMENT_CONTENT = ["post_id", "username", "body", "created_utc", "raw_json"]
 _COMMENT_COUNTERS = ["score"]
-_BOOKKEEPING = ["first_batch_id", "first_seq", "last_batch_id", "last_seq", "tickers"]
+_BOOKKEEPING = ["first_batch_id", "first_seq", "last_batch_id", "last_seq", "tickers", "usernames"]
 
 #: Stored posts: the reported columns plus merge bookkeeping.
 STORED_POSTS_COLUMNS = schemas.POSTS_COLUMNS + _BOOKKEEPING
@@ -74,6 +76,7 @@ def post_observations(kept_posts: DataFrame) -> DataFrame:
         F.col("batch_id").alias("last_batch_id"),
         F.col("seq").alias("last_seq"),
         extract_tickers(post_text(F.col("title"), F.col("selftext"))).alias("tickers"),
+        F.array(author_username(F.col("author"))).alias("usernames"),
     )
 
 
@@ -95,6 +98,7 @@ def comment_observations(kept_comments: DataFrame) -> DataFrame:
         F.col("batch_id").alias("last_batch_id"),
         F.col("seq").alias("last_seq"),
         extract_tickers(F.col("body")).alias("tickers"),
+        F.array(author_username(F.col("author"))).alias("usernames"),
     )
 
 
@@ -113,6 +117,7 @@ def _collapse(rows: DataFrame, key: str, content: Sequence[str], counters: Seque
         F.max_by(F.struct(*counters), last_key).alias("_last"),
         F.max(last_key).alias("_last_key"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("tickers")))).alias("tickers"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("usernames")))).alias("usernames"),
     )
     return agg.select(
         key,
@@ -123,6 +128,7 @@ def _collapse(rows: DataFrame, key: str, content: Sequence[str], counters: Seque
         F.col("_last_key.batch_id").alias("last_batch_id"),
         F.col("_last_key.seq").alias("last_seq"),
         "tickers",
+        "usernames",
     )
 
 
@@ -157,9 +163,14 @@ def insert_absent(current: DataFrame | None, incoming: DataFrame, key: str) -> D
     return current.unionByName(incoming.join(current.select(key), key, "left_anti"))
 
 
-def author_rows(post_obs: DataFrame, comment_obs: DataFrame) -> DataFrame:
-    """Every username any kept observation used, with its id."""
-    names = post_obs.select("username").unionByName(comment_obs.select("username")).distinct()
+def author_rows(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Every username any kept observation used, with its id.  Works on
+    observations and on stored rows alike (both carry ``usernames``)."""
+    names = (
+        posts.select(F.explode("usernames").alias("username"))
+        .unionByName(comments.select(F.explode("usernames").alias("username")))
+        .distinct()
+    )
     return names.select("username", dimension_id(F.col("username")).alias("author_id"))
 
 
@@ -190,6 +201,11 @@ class IngestTables:
     authors: DataFrame
     communities: DataFrame
     tickers: DataFrame
+    #: The state merged into and the requested listings, when the
+    #: dimensions were derived by :func:`with_dimensions`; lets a writer
+    #: derive them again from the written items.
+    base: "IngestTables | None" = None
+    targets: tuple[str, ...] | None = None
 
     @property
     def post_tickers(self) -> DataFrame:
@@ -211,24 +227,42 @@ class IngestTables:
         }
 
 
-def merge_ingest(
+def merge_items(
+    current: IngestTables | None, kept_post_rows: DataFrame, kept_comment_rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Next stored posts and comments from kept observations."""
+    posts = merge_posts(current.posts if current else None, post_observations(kept_post_rows))
+    comments = merge_comments(current.comments if current else None, comment_observations(kept_comment_rows))
+    return posts, comments
+
+
+def with_dimensions(
     spark: SparkSession,
     current: IngestTables | None,
-    kept_post_rows: DataFrame,
-    kept_comment_rows: DataFrame,
+    posts: DataFrame,
+    comments: DataFrame,
     targets: Sequence[str],
 ) -> IngestTables:
-    """Merge kept observations into the current tables (or an empty state)."""
-    post_obs = post_observations(kept_post_rows)
-    comment_obs = comment_observations(kept_comment_rows)
-    posts = merge_posts(current.posts if current else None, post_obs)
-    comments = merge_comments(current.comments if current else None, comment_obs)
-    authors = insert_absent(current.authors if current else None, author_rows(post_obs, comment_obs), "username")
+    """The seven tables around the given stored items: dimension rows for
+    every username, requested listing and linked symbol, existing ids kept."""
+    authors = insert_absent(current.authors if current else None, author_rows(posts, comments), "username")
     communities = insert_absent(
         current.communities if current else None, community_rows(spark, targets), "community"
     )
     tickers = insert_absent(current.tickers if current else None, ticker_rows(posts, comments), "symbol")
-    return IngestTables(posts, comments, authors, communities, tickers)
+    return IngestTables(posts, comments, authors, communities, tickers, current, tuple(targets))
+
+
+def merge_ingest(
+    spark: SparkSession,
+    current: IngestTables | None,
+    kept_post_rows: DataFrame,
+    kept_comment_rows: DataFrame,
+    targets: Sequence[str],
+) -> IngestTables:
+    """Merge kept observations into the current tables (or an empty state)."""
+    posts, comments = merge_items(current, kept_post_rows, kept_comment_rows)
+    return with_dimensions(spark, current, posts, comments, targets)
 
 
 def stored_posts_report(posts: DataFrame) -> DataFrame:

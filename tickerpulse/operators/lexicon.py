@@ -21,9 +21,10 @@ The rules follow the rule-based approach of Hutto and Gilbert (ICWSM 2014):
    ``pos``, ``neg``, ``neu`` are shares of ``P + N + U`` to 3 places.
    Text without tokens scores four zeros.
 
-Scoring is a per-row expression over arrays (no shuffle and no Python): the
-lexicon becomes a literal map when it is small enough, which its size check
-decides; a larger lexicon is joined instead (:func:`score_texts_by_join`).
+Scoring is a chain of per-row projections over arrays (no shuffle and no
+Python): the lexicon becomes a literal map when it is small enough, which
+its size check decides; a larger lexicon is joined instead
+(:func:`score_texts_by_join`).
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ QUESTION_MAX = 0.96
 ALPHA = 15.0
 
 #: Largest lexicon inlined into the plan as a literal map.
-MAX_INLINE_LEXICON = 200_000
+MAX_INLINE_LEXICON = 20_000
 
 _STRIP = f"^{PUNCTUATION_CLASS}+|{PUNCTUATION_CLASS}+$"
 
@@ -68,73 +69,141 @@ def _is_caps(t: Column) -> Column:
     return (t == F.upper(t)) & (t != F.lower(t))
 
 
-def score_arrays(text: Column, toks: Column, vals: Column, roles: Column) -> Column:
-    """Struct ``(pos, neg, neu, compound)`` from a token array and parallel
-    arrays of lexicon valence (NULL: none) and role (NULL: none)."""
-    caps = F.transform(toks, _is_caps)
-    cap_diff = F.exists(caps, lambda c: c) & F.exists(caps, lambda c: ~c)
-    but_at = F.array_position(F.transform(toks, F.lower), "but")
+def _shifted(values: Column, d: int, n: Column, value_type: str) -> Column:
+    """``values`` moved ``d`` places right: element ``i`` is ``values[i-d]``
+    (NULL for the first ``d``)."""
+    padding = F.array_repeat(F.lit(None).cast(value_type), d)
+    return F.slice(F.concat(padding, values), 1, n)
 
-    v0 = F.transform(
-        vals,
-        lambda v, i: F.when(
-            F.coalesce(v, F.lit(0.0)) != 0,
-            F.when(F.element_at(caps, i + 1) & cap_diff, _sign_away(v, CAPS_BOOST)).otherwise(v),
-        ).otherwise(F.lit(0.0)),
-    )
 
-    def shift(prev: Column, d: int, f: float) -> Column:
-        def step(v, i):
-            j = i - d + 1  # 1-based index of the token d places back
-            role = F.element_at(roles, F.greatest(j, F.lit(1)))
-            free = (i >= d) & F.element_at(vals, F.greatest(j, F.lit(1))).isNull()
-            changed = (
-                F.when(role == "booster", _sign_away(v, BOOST * f))
-                .when(role == "dampener", _sign_away(v, -BOOST * f))
-                .when(role == "negator", v * NEGATION)
-                .otherwise(v)
-            )
-            return F.when((v != 0) & free, changed).otherwise(v)
-
-        return F.transform(prev, step)
-
-    v = v0
-    for d, f in enumerate(DISTANCE_FACTORS, start=1):
-        v = shift(v, d, f)
+def _bind(step, d: int, f: float):
+    """A one-argument lambda for ``transform`` applying ``step`` at distance
+    ``d`` with factor ``f``."""
+    return lambda e: step(e, d, f)
+
+
+def _first_valence(e: Column, caps_boost: bool) -> Column:
+    v = F.coalesce(e["val"], F.lit(0.0))
+    if caps_boost:
+        v = F.when((v != 0) & e["cap"], _sign_away(v, CAPS_BOOST)).otherwise(v)
+    return e.withField("v", v)
+
 
-    scaled = F.transform(
-        v,
-        lambda x, i: F.when((but_at > 0) & (i + 1 < but_at), x * BUT_BEFORE)
-        .when((but_at > 0) & (i + 1 > but_at), x * BUT_AFTER)
-        .otherwise(x),
+def _preceded(e: Column, d: int, f: float) -> Column:
+    v, role = e["v"], e[f"r{d}"]
+    changed = (
+        F.when(role == "booster", _sign_away(v, BOOST * f))
+        .when(role == "dampener", _sign_away(v, -BOOST * f))
+        .when(role == "negator", v * NEGATION)
+        .otherwise(v)
     )
+    return e.withField("v", F.when((v != 0) & e[f"n{d}"].isNull(), changed).otherwise(v))
 
+
+def _emphasis(text: Column) -> Column:
     n_excl = F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit("")))
     n_quest = F.char_length(text) - F.char_length(F.replace(text, F.lit("?"), F.lit("")))
-    emphasis = F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP + (
+    return F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP + (
         F.when((n_quest >= 2) & (n_quest <= 3), n_quest * QUESTION_STEP)
         .when(n_quest > 3, F.lit(QUESTION_MAX))
         .otherwise(F.lit(0.0))
     )
 
+
+def score_token_arrays(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``pos, neg, neu, compound`` from the columns ``_text``
+    (string), ``_toks`` (tokens), ``_vals`` (valence or NULL per token) and
+    ``_roles`` (role or NULL per token).
+
+    The rules run as a chain of projections in which every intermediate
+    array is a column that later steps read by name, and every lambda reads
+    only its own element (predecessors are zipped in as shifted arrays; the
+    per-text decisions are taken once per row).  Spark evaluates lambdas
+    without sharing common sub-expressions, so this keeps the cost linear
+    in the text length and each array computed once.
+    """
+    k = [F.col(c) for c in keep]
+    n = F.col("_n")
+    staged = df.select(
+        *k,
+        "_text",
+        "_vals",
+        "_roles",
+        F.size("_toks").alias("_n"),
+        F.transform("_toks", _is_caps).alias("_caps"),
+        F.array_position(F.transform("_toks", F.lower), "but").alias("_but"),
+    ).select(
+        *k,
+        "_text",
+        "_n",
+        "_but",
+        (F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)).alias("_mixed_caps"),
+        F.arrays_zip(
+            F.col("_vals").alias("val"),
+            F.col("_caps").alias("cap"),
+            *[_shifted(F.col("_roles"), d, n, "string").alias(f"r{d}") for d in (1, 2, 3)],
+            *[_shifted(F.col("_vals"), d, n, "double").alias(f"n{d}") for d in (1, 2, 3)],
+        ).alias("_zipped"),
+    )
+    # One pass per rule, each reading the value the previous pass left.
+    steps = F.when(F.col("_mixed_caps"), F.transform("_zipped", lambda e: _first_valence(e, True))).otherwise(
+        F.transform("_zipped", lambda e: _first_valence(e, False))
+    )
+    for d, f in enumerate(DISTANCE_FACTORS, start=1):
+        steps = F.transform(steps, _bind(_preceded, d, f))
+    but = F.col("_but")
+    multipliers = F.when(
+        but > 0,
+        F.concat(
+            F.array_repeat(F.lit(BUT_BEFORE), (but - 1).cast("int")),
+            F.array(F.lit(1.0)),
+            F.array_repeat(F.lit(BUT_AFTER), (n - but).cast("int")),
+        ),
+    ).otherwise(F.array_repeat(F.lit(1.0), n))
     zero = F.lit(0.0)
-    total = F.aggregate(scaled, zero, lambda acc, x: acc + x)
-    boosted = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(zero)
-    compound = F.round(boosted / F.sqrt(boosted * boosted + F.lit(ALPHA)), 4)
-
-    pos_mass = F.aggregate(scaled, zero, lambda acc, x: acc + F.when(x > 0, x + 1).otherwise(zero))
-    neg_mass = F.aggregate(scaled, zero, lambda acc, x: acc + F.when(x < 0, -x + 1).otherwise(zero))
-    neu_mass = F.size(F.filter(scaled, lambda x: x == 0)).cast("double")
-    pos_final = F.when(pos_mass > neg_mass, pos_mass + emphasis).otherwise(pos_mass)
-    neg_final = F.when(neg_mass > pos_mass, neg_mass + emphasis).otherwise(neg_mass)
-    mass = pos_final + neg_final + neu_mass
-
-    empty = F.size(toks) == 0
-    return F.struct(
-        F.when(empty, zero).otherwise(F.round(pos_final / mass, 3)).alias("pos"),
-        F.when(empty, zero).otherwise(F.round(neg_final / mass, 3)).alias("neg"),
-        F.when(empty, zero).otherwise(F.round(neu_mass / mass, 3)).alias("neu"),
-        F.when(empty, zero).otherwise(compound).alias("compound"),
+    scaled = F.zip_with(F.transform(steps, lambda e: e["v"]), multipliers, lambda x, m: x * m)
+    sums = F.aggregate(
+        scaled,
+        F.struct(zero.alias("x"), zero.alias("p"), zero.alias("q"), zero.alias("u")),
+        lambda acc, x: F.struct(
+            (acc["x"] + x).alias("x"),
+            (acc["p"] + F.when(x > 0, x + 1).otherwise(zero)).alias("p"),
+            (acc["q"] + F.when(x < 0, -x + 1).otherwise(zero)).alias("q"),
+            (acc["u"] + F.when(x == 0, F.lit(1.0)).otherwise(zero)).alias("u"),
+        ),
+    )
+    totals = staged.select(
+        *k,
+        "_n",
+        _emphasis(F.col("_text")).alias("_e"),
+        sums.alias("_sums"),
+    ).select(
+        *k,
+        "_n",
+        "_e",
+        F.col("_sums.x").alias("_x"),
+        F.col("_sums.p").alias("_p"),
+        F.col("_sums.q").alias("_q"),
+        F.col("_sums.u").alias("_u"),
+    )
+    e, x, p, q, u = (F.col(c) for c in ("_e", "_x", "_p", "_q", "_u"))
+    finals = totals.select(
+        *k,
+        "_n",
+        "_u",
+        F.when(x > 0, x + e).when(x < 0, x - e).otherwise(zero).alias("_boosted"),
+        F.when(p > q, p + e).otherwise(p).alias("_pf"),
+        F.when(q > p, q + e).otherwise(q).alias("_qf"),
+    )
+    b, pf, qf = F.col("_boosted"), F.col("_pf"), F.col("_qf")
+    mass = pf + qf + u
+    empty = n == 0
+    return finals.select(
+        *k,
+        F.when(empty, zero).otherwise(F.round(pf / mass, 3)).alias("pos"),
+        F.when(empty, zero).otherwise(F.round(qf / mass, 3)).alias("neg"),
+        F.when(empty, zero).otherwise(F.round(u / mass, 3)).alias("neu"),
+        F.when(empty, zero).otherwise(F.round(b / F.sqrt(b * b + F.lit(ALPHA)), 4)).alias("compound"),
     )
 
 
@@ -181,22 +250,29 @@ def load_lexicon(lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> L
     return LexiconMaps(valences, roles)
 
 
-def score_text(text: Column, maps: LexiconMaps) -> Column:
-    """``(pos, neg, neu, compound)`` of ``text`` with an inlined lexicon."""
-    text = F.coalesce(text, F.lit(""))
-    toks = tokens(text)
+def score_with_maps(items: DataFrame, key_cols: list[str], text_col: str, maps: LexiconMaps) -> DataFrame:
+    """Score with an inlined lexicon: no shuffle, one pass over the items."""
     vmap, rmap = maps.valence_map(), maps.role_map()
-    vals = F.transform(toks, lambda t: F.try_element_at(vmap, F.lower(t)))
-    roles = F.transform(toks, lambda t: F.try_element_at(rmap, F.lower(t)))
-    return score_arrays(text, toks, vals, roles)
+    tokenized = items.select(
+        *key_cols, F.coalesce(F.col(text_col), F.lit("")).alias("_text")
+    ).select(*key_cols, "_text", tokens(F.col("_text")).alias("_toks"))
+    looked_up = tokenized.select(
+        *key_cols,
+        "_text",
+        "_toks",
+        F.transform("_toks", lambda t: F.try_element_at(vmap, F.lower(t))).alias("_vals"),
+        F.transform("_toks", lambda t: F.try_element_at(rmap, F.lower(t))).alias("_roles"),
+    )
+    return score_token_arrays(looked_up, key_cols)
 
 
 def score_texts_by_join(items: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Score a large lexicon by joining it to exploded tokens.
+    """Score with a lexicon too large to inline by joining it to exploded
+    tokens.
 
     Tokens are exploded with their position, matched to the lexicon on the
     lower-cased token, and re-assembled per item in position order; the
-    rules then run as in :func:`score_text`.  Items without tokens keep
+    rules then run as with an inlined lexicon.  Items without tokens keep
     their row.
     """
     lex = lexicon.select(
@@ -210,23 +286,23 @@ def score_texts_by_join(items: DataFrame, key_cols: list[str], text_col: str, le
     grouped = matched.groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "_tok", "_val", "_role"))).alias("_t")
     )
-    scored = base.join(grouped, key_cols, "left").select(
+    arrays = base.join(grouped, key_cols, "left").select(
         *key_cols,
-        score_arrays(
-            F.col("_text"),
-            F.coalesce(F.col("_t._tok"), F.array().cast("array<string>")),
-            F.coalesce(F.col("_t._val"), F.array().cast("array<double>")),
-            F.coalesce(F.col("_t._role"), F.array().cast("array<string>")),
-        ).alias("scores"),
+        "_text",
+        F.coalesce(F.col("_t._tok"), F.array().cast("array<string>")).alias("_toks"),
+        F.coalesce(F.col("_t._val"), F.array().cast("array<double>")).alias("_vals"),
+        F.coalesce(F.col("_t._role"), F.array().cast("array<string>")).alias("_roles"),
     )
-    return scored
+    return score_token_arrays(arrays, key_cols)
 
 
 def score_items(items: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
-    """``key_cols`` plus ``pos, neg, neu, compound`` for every item row."""
+    """``key_cols`` plus ``pos, neg, neu, compound`` for every item row.
+
+    A lexicon of at most ``MAX_INLINE_LEXICON`` entries is inlined into the
+    plan as two literal maps (its size is checked before anything is
+    brought to the driver); a larger one is joined to the tokens."""
     maps = load_lexicon(lexicon)
     if maps is not None:
-        return items.select(*key_cols, score_text(F.col(text_col), maps).alias("scores")).select(
-            *key_cols, "scores.*"
-        )
-    return score_texts_by_join(items, key_cols, text_col, lexicon).select(*key_cols, "scores.*")
+        return score_with_maps(items, key_cols, text_col, maps)
+    return score_texts_by_join(items, key_cols, text_col, lexicon)

@@ -220,3 +220,95 @@ def approx_sentiment_quantiles(mentions_df: DataFrame, accuracy: int = 10_000) -
     return mentions_df.groupBy("ticker", "date").agg(q.alias("_q")).select(
         "ticker", "date", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# --- the rollup as it stood after each run ------------------------------------------
+
+
+def _item_runs(observations: DataFrame, key: str) -> DataFrame:
+    """``key, run, w, tickers``: per item and run it was observed in, the
+    weight of its latest observation in that run and every symbol it had
+    been linked to up to and including that run.
+
+    The window per item holds one row per run the item was seen in."""
+    per_run = observations.groupBy(key, F.col("last_batch_id").alias("run")).agg(
+        F.max_by("score", "last_seq").alias("score"),
+        F.array_distinct(F.flatten(F.collect_set("tickers"))).alias("run_tickers"),
+    )
+    upto = Window.partitionBy(key).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_run.select(
+        key,
+        "run",
+        vote_weight(F.col("score")).alias("w"),
+        F.array_distinct(F.flatten(F.collect_list("run_tickers").over(upto))).alias("tickers"),
+    )
+
+
+def _contribution_deltas(states: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+    """``ticker, date, run, sw, n, weight``: how each item's contribution
+    to the rollup changed at each run it was observed in (its new links and
+    weight in, its previous ones out)."""
+    prev = Window.partitionBy(key).orderBy("run")
+    with_prev = states.select(
+        "*",
+        F.lag("w").over(prev).alias("prev_w"),
+        F.lag("tickers").over(prev).alias("prev_tickers"),
+    ).join(facts, key)
+    plus = with_prev.select(
+        F.explode("tickers").alias("ticker"),
+        "date",
+        "run",
+        weighted_product(F.col("s"), F.col("w")).alias("sw"),
+        F.lit(1).cast("long").alias("n"),
+        F.col("w").alias("weight"),
+    )
+    minus = with_prev.where(F.col("prev_tickers").isNotNull()).select(
+        F.explode("prev_tickers").alias("ticker"),
+        "date",
+        "run",
+        (-weighted_product(F.col("s"), F.col("prev_w"))).cast(WEIGHTED_SUM_TYPE).alias("sw"),
+        F.lit(-1).cast("long").alias("n"),
+        (-F.col("prev_w")).alias("weight"),
+    )
+    return plus.unionByName(minus)
+
+
+def daily_after_each_run(
+    post_observations: DataFrame,
+    comment_observations: DataFrame,
+    post_facts: DataFrame,
+    comment_facts: DataFrame,
+    runs: list[int],
+) -> DataFrame:
+    """``after_batch, ticker, date, sentiment, count, weight_sum``: the
+    rollup as it stood after each run in ``runs``.
+
+    ``*_observations`` are kept observations in stored-row form (one per
+    observation: ``last_batch_id``/``last_seq`` its key, ``score``,
+    ``tickers``); ``*_facts`` give each item's fixed ``date`` and ``s``.
+    Rather than re-running the rollup once per run, each item's change in
+    contribution is summed per ``(ticker, date, run)`` and the exact
+    decimal deltas are accumulated over the runs of each ``(ticker, date)``;
+    only groups the output holds are ever expanded per run.
+    """
+    deltas = _contribution_deltas(_item_runs(post_observations, "post_id"), "post_id", post_facts).unionByName(
+        _contribution_deltas(_item_runs(comment_observations, "comment_id"), "comment_id", comment_facts)
+    )
+    per_run = deltas.groupBy("ticker", "date", "run").agg(
+        F.sum("sw").alias("sw"), F.sum("n").alias("n"), F.sum("weight").alias("weight")
+    )
+    run_list = F.array(*[F.lit(int(r)).cast("long") for r in sorted(runs)])
+    first = per_run.groupBy("ticker", "date").agg(F.min("run").alias("first_run"))
+    grid = first.select(
+        "ticker", "date", F.explode(F.filter(run_list, lambda r: r >= F.col("first_run"))).alias("run")
+    )
+    upto = Window.partitionBy("ticker", "date").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = grid.join(per_run, ["ticker", "date", "run"], "left").select(
+        F.col("run").alias("after_batch"),
+        "ticker",
+        "date",
+        F.sum(F.coalesce("sw", F.lit(0).cast(WEIGHTED_SUM_TYPE))).over(upto).alias("sw"),
+        F.sum(F.coalesce("n", F.lit(0).cast("long"))).over(upto).alias("count"),
+        F.sum(F.coalesce("weight", F.lit(0).cast("long"))).over(upto).alias("weight_sum"),
+    )
+    return running.where(F.col("count") > 0).select("after_batch", "ticker", "date", *_measures())

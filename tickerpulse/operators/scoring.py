@@ -8,14 +8,13 @@ created within a look-back window, scored or not.  The two never mix.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.functions.text import comment_text, post_text
 from tickerpulse.operators import lexicon as lex
+from tickerpulse.operators.model import ClassifierFactory, with_model_columns
 
 #: Score-table key column and text expression per item kind.
 ITEM_KINDS = {
@@ -85,35 +84,24 @@ def window_start(as_of: Column, since_days: int) -> Column:
 def sentiment_rows(
     selected: DataFrame,
     lexicon: DataFrame,
-    model: Callable[[Column], Column] | None = None,
+    model: ClassifierFactory | None = None,
 ) -> DataFrame:
     """The seven sentiment columns for selected ``item_id, text`` rows.
 
-    ``model`` maps a text column to a struct ``(label, conf, signed)``; when
-    it is None the three model columns are NULL of their types.
+    ``model`` is a classifier factory (see :mod:`tickerpulse.operators.model`);
+    when it is None the three model columns are NULL of their types.
     """
     scored = lex.score_items(selected, ["item_id", "text"], "text", lexicon)
-    if model is None:
-        model_cols = [
-            F.lit(None).cast("string").alias("finbert_label"),
-            F.lit(None).cast("double").alias("finbert_conf"),
-            F.lit(None).cast("double").alias("finbert_signed"),
-        ]
-        out = scored
-    else:
-        out = scored.withColumn("_model", model(F.col("text")))
-        model_cols = [
-            F.col("_model.label").alias("finbert_label"),
-            F.col("_model.conf").alias("finbert_conf"),
-            F.col("_model.signed").alias("finbert_signed"),
-        ]
+    out = with_model_columns(scored, "text", model)
     return out.select(
         "item_id",
         F.col("pos").alias("vader_pos"),
         F.col("neg").alias("vader_neg"),
         F.col("neu").alias("vader_neu"),
         F.col("compound").alias("vader_compound"),
-        *model_cols,
+        "finbert_label",
+        "finbert_conf",
+        "finbert_signed",
     )
 
 

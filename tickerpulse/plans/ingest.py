@@ -3,10 +3,19 @@
 Steps: validate (quarantine what cannot be stored) -> target listings ->
 first ``limit`` posts per run and listing -> comments of kept post rows ->
 keyed merges (first content, latest counters, growing links) -> dimensions.
+
+Run-by-run ingest keeps a log-structured store: each run's kept
+observations, already collapsed to one row per item, are written once as
+that run's delta and then committed with a marker.  The current tables are
+the merge of every committed delta; because the merge is associative and
+idempotent, that equals one ingest over all runs, whatever the order in
+which runs were applied, and a run applied twice changes nothing.  A run
+costs one write of its own rows, never a rewrite of the whole table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +25,17 @@ from pyspark.sql import functions as F
 from tickerpulse import storage
 from tickerpulse.functions.text import author_username, dimension_id
 from tickerpulse.operators import feed
-from tickerpulse.operators.ingest import IngestTables, merge_ingest
+from tickerpulse.operators.ingest import (
+    STORED_COMMENTS_COLUMNS,
+    STORED_POSTS_COLUMNS,
+    IngestTables,
+    comment_observations,
+    merge_comments,
+    merge_ingest,
+    merge_posts,
+    post_observations,
+    with_dimensions,
+)
 
 TABLE_NAMES = ("posts", "comments", "authors", "communities", "tickers", "post_tickers", "comment_tickers")
 
@@ -77,12 +96,33 @@ def resolve_dimension_ids(kept_posts: DataFrame, kept_comments: DataFrame) -> Da
 
 
 def write_tables(tables: IngestTables, folder: str) -> dict[str, int]:
-    """Write the seven tables below ``folder``; return rows per table."""
-    return {name: storage.write_table(df, f"{folder}/{name}") for name, df in tables.as_dict().items()}
+    """Write the seven tables below ``folder``; return rows per table.
+
+    Posts and comments are written first; when the dimensions were derived
+    from a merge they are derived again from the written items, so the
+    merge itself runs once."""
+    spark = tables.posts.sparkSession
+    counts = {
+        "posts": storage.write_table(tables.posts, f"{folder}/posts"),
+        "comments": storage.write_table(tables.comments, f"{folder}/comments"),
+    }
+    posts = storage.read_table(spark, f"{folder}/posts")
+    comments = storage.read_table(spark, f"{folder}/comments")
+    if tables.targets is not None:
+        tables = with_dimensions(spark, tables.base, posts, comments, tables.targets)
+    else:
+        tables = IngestTables(posts, comments, tables.authors, tables.communities, tables.tickers)
+    for name in ("authors", "communities", "tickers"):
+        counts[name] = storage.write_table(getattr(tables, name), f"{folder}/{name}")
+    counts["post_tickers"] = storage.write_table(tables.post_tickers, f"{folder}/post_tickers")
+    counts["comment_tickers"] = storage.write_table(tables.comment_tickers, f"{folder}/comment_tickers")
+    return counts
 
 
 def read_tables(spark: SparkSession, folder: str) -> IngestTables:
-    read = lambda name: storage.read_table(spark, f"{folder}/{name}")
+    def read(name: str) -> DataFrame:
+        return storage.read_table(spark, f"{folder}/{name}")
+
     return IngestTables(read("posts"), read("comments"), read("authors"), read("communities"), read("tickers"))
 
 
@@ -93,10 +133,82 @@ def run_ids(raw_posts: DataFrame, raw_comments: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in ids.collect() if r[0] is not None)
 
 
-def completed_runs(spark: SparkSession, state_dir: str) -> list[int]:
-    """Runs recorded as completed in ``state_dir``."""
-    names = storage.list_dirs(spark, f"{state_dir}/runs")
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
+# --- the run store -------------------------------------------------------------
+
+
+class RunStore:
+    """Per-run deltas of the ingest tables below ``root``.
+
+    ``root/deltas/run=<B>/attempt=<id>/{posts,comments}`` holds the
+    rows one application of run ``B`` produced; ``root/commits/run=<B>`` is
+    written only after both, so a run stopped half-way has no commit
+    and is applied again (under a new attempt) on restart.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed_runs(self) -> list[int]:
+        names = storage.list_dirs(self.spark, f"{self.root}/commits")
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
+
+    def _committed_attempt(self, run: int) -> str:
+        record = storage.read_table(self.spark, f"{self.root}/commits/run={run}")
+        return record.select(F.max("attempt")).first()[0]
+
+    def apply_run(
+        self,
+        run: int,
+        raw_posts: DataFrame,
+        raw_comments: DataFrame,
+        targets: Sequence[str] = feed.DEFAULT_TARGETS,
+        limit: int | None = feed.DEFAULT_LIMIT,
+    ) -> dict[str, int]:
+        """Write run ``run``'s delta from the rows of that run and commit it.
+
+        The delta is the run's kept observations collapsed to one row per
+        item (each row keeping every username and symbol of the run)."""
+        posts = raw_posts.where(F.col("batch_id") == F.lit(run))
+        comments = raw_comments.where(F.col("batch_id") == F.lit(run))
+        kept_posts = feed.kept_posts(posts, targets, limit)
+        kept_comments = feed.kept_comments(comments, kept_posts)
+        post_obs = post_observations(kept_posts)
+        comment_obs = comment_observations(kept_comments)
+        attempt = uuid.uuid4().hex
+        folder = f"{self.root}/deltas/run={run}/attempt={attempt}"
+        counts = {
+            "posts": storage.write_table(merge_posts(None, post_obs), f"{folder}/posts"),
+            "comments": storage.write_table(merge_comments(None, comment_obs), f"{folder}/comments"),
+        }
+        commit = f"{self.root}/commits/run={run}"
+        if not storage.path_exists(self.spark, commit):
+            storage.write_table(
+                self.spark.createDataFrame([(run, attempt)], "run long, attempt string"), commit
+            )
+        return counts
+
+    def _deltas(self, name: str, columns: Sequence[str]) -> DataFrame | None:
+        frames = [
+            storage.read_table(self.spark, f"{self.root}/deltas/run={run}/attempt={self._committed_attempt(run)}/{name}")
+            for run in self.committed_runs()
+        ]
+        if not frames:
+            return None
+        out = frames[0].select(*columns)
+        for frame in frames[1:]:
+            out = out.unionByName(frame.select(*columns))
+        return out
+
+    def tables(self, targets: Sequence[str] = feed.DEFAULT_TARGETS) -> IngestTables:
+        """The current tables: the merge of every committed delta."""
+        post_rows = self._deltas("posts", STORED_POSTS_COLUMNS)
+        comment_rows = self._deltas("comments", STORED_COMMENTS_COLUMNS)
+        if post_rows is None:
+            raise ValueError(f"no committed run in {self.root}")
+        posts = merge_posts(None, post_rows)
+        comments = merge_comments(None, comment_rows)
+        return with_dimensions(self.spark, None, posts, comments, targets)
 
 
 def ingest_run_by_run(
@@ -107,46 +219,21 @@ def ingest_run_by_run(
     targets: Sequence[str] = feed.DEFAULT_TARGETS,
     limit: int | None = feed.DEFAULT_LIMIT,
     stop_after: int | None = None,
-) -> IngestTables:
-    """Apply the feed one run at a time, ascending, recording each run.
-
-    After run ``B`` the tables are written to ``tables/run=B`` and only then
-    is ``runs/run=B`` recorded, so a job stopped anywhere restarts after the
-    last recorded run; a run interrupted mid-way is applied again, which the
-    idempotent merges make harmless.  ``stop_after`` ends the job after that
-    many runs (to resume later).  Returns the latest tables.
+) -> RunStore:
+    """Apply the feed one run at a time, ascending, committing each run.
+
+    Runs already committed in ``state_dir`` are skipped, so calling this
+    again after a stop resumes after the last committed run.  ``stop_after``
+    ends the call after that many newly applied runs.
     """
-    done = completed_runs(spark, state_dir)
-    last = done[-1] if done else None
-    current = read_tables(spark, f"{state_dir}/tables/run={last}") if last is not None else None
+    store = RunStore(spark, state_dir)
+    done = set(store.committed_runs())
     applied = 0
     for run in run_ids(raw_posts, raw_comments):
-        if last is not None and run <= last:
+        if run in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        posts = raw_posts.where(F.col("batch_id") == F.lit(run))
-        comments = raw_comments.where(F.col("batch_id") == F.lit(run))
-        result = ingest_feed(spark, posts, comments, current, targets, limit)
-        folder = f"{state_dir}/tables/run={run}"
-        if storage.path_exists(spark, folder):
-            folder = f"{folder}-retry{len(storage.list_dirs(spark, f'{state_dir}/tables'))}"
-        write_tables(result.tables, folder)
-        if not storage.path_exists(spark, f"{state_dir}/runs/run={run}"):
-            storage.write_table(
-                spark.createDataFrame([(run, folder)], "run long, tables string"), f"{state_dir}/runs/run={run}"
-            )
-        current = read_tables(spark, folder)
+        store.apply_run(run, raw_posts, raw_comments, targets, limit)
         applied += 1
-    if current is None:
-        raise ValueError("the feed has no runs to ingest")
-    return current
-
-
-def latest_tables(spark: SparkSession, state_dir: str) -> IngestTables:
-    """Tables after the last recorded run."""
-    done = completed_runs(spark, state_dir)
-    if not done:
-        raise ValueError(f"no completed run in {state_dir}")
-    record = storage.read_table(spark, f"{state_dir}/runs/run={done[-1]}").collect()[0]
-    return read_tables(spark, record["tables"])
+    return store

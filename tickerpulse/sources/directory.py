@@ -28,7 +28,7 @@ def read_directory_files(spark: SparkSession, files: dict[str, str]) -> DataFram
     """
     frames = []
     for name, path in files.items():
-        text = spark.read.option("wholetext", "true").text(path)
+        text = spark.read.text(path, wholetext=True)
         frames.append(
             text.select(
                 F.lit(name).alias("file"),
@@ -85,7 +85,7 @@ def latest_symbol_csv(spark: SparkSession, out_dir: str) -> str | None:
 
 def read_symbol_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_no, line`` of a written symbol file, line ends removed."""
-    raw = spark.read.option("wholetext", "true").text(folder)
+    raw = spark.read.text(folder, wholetext=True)
     parts = raw.select(F.posexplode(F.split(F.col("value"), CSV_LINE_END, -1)).alias("pos", "line"))
     return parts.where(~((F.col("line") == "") & (F.col("pos") > 0))).select(
         (F.col("pos") + 1).cast("long").alias("line_no"), "line"

@@ -198,13 +198,23 @@ def score_token_arrays(df: DataFrame, keep: list[str]) -> DataFrame:
     b, pf, qf = F.col("_boosted"), F.col("_pf"), F.col("_qf")
     mass = pf + qf + u
     empty = n == 0
-    return finals.select(
+    return _fenced(finals.select(
         *k,
         F.when(empty, zero).otherwise(F.round(pf / mass, 3)).alias("pos"),
         F.when(empty, zero).otherwise(F.round(qf / mass, 3)).alias("neg"),
         F.when(empty, zero).otherwise(F.round(u / mass, 3)).alias("neu"),
         F.when(empty, zero).otherwise(F.round(b / F.sqrt(b * b + F.lit(ALPHA)), 4)).alias("compound"),
-    )
+    ))
+
+
+def _fenced(df: DataFrame) -> DataFrame:
+    """``df`` behind a one-row generator.
+
+    Filters and projections on the scores are otherwise pushed below the
+    scoring projections with the score expressions inlined into them, which
+    re-runs the whole scoring once per reference; a generator's outputs
+    cannot be inlined, so later steps read each score as computed once."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 class LexiconMaps:

@@ -154,8 +154,10 @@ class RunStore:
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
 
     def _committed_attempt(self, run: int) -> str:
+        """The attempt of the newest commit of ``run`` (attempts committed
+        with the same version hold the same rows)."""
         record = storage.read_table(self.spark, f"{self.root}/commits/run={run}")
-        return record.select(F.max("attempt")).first()[0]
+        return record.orderBy(F.col("version").desc(), F.col("attempt").desc()).first()["attempt"]
 
     def apply_run(
         self,
@@ -164,11 +166,14 @@ class RunStore:
         raw_comments: DataFrame,
         targets: Sequence[str] = feed.DEFAULT_TARGETS,
         limit: int | None = feed.DEFAULT_LIMIT,
+        version: int = 0,
     ) -> dict[str, int]:
         """Write run ``run``'s delta from the rows of that run and commit it.
 
         The delta is the run's kept observations collapsed to one row per
-        item (each row keeping every username and symbol of the run)."""
+        item (each row keeping every username and symbol of the run).  A
+        later commit with a higher ``version`` supersedes earlier ones, as
+        when a stream has received more rows of the run."""
         posts = raw_posts.where(F.col("batch_id") == F.lit(run))
         comments = raw_comments.where(F.col("batch_id") == F.lit(run))
         kept_posts = feed.kept_posts(posts, targets, limit)
@@ -181,11 +186,8 @@ class RunStore:
             "posts": storage.write_table(merge_posts(None, post_obs), f"{folder}/posts"),
             "comments": storage.write_table(merge_comments(None, comment_obs), f"{folder}/comments"),
         }
-        commit = f"{self.root}/commits/run={run}"
-        if not storage.path_exists(self.spark, commit):
-            storage.write_table(
-                self.spark.createDataFrame([(run, attempt)], "run long, attempt string"), commit
-            )
+        record = self.spark.createDataFrame([(run, attempt, version)], "run long, attempt string, version long")
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run={run}")
         return counts
 
     def _deltas(self, name: str, columns: Sequence[str]) -> DataFrame | None:

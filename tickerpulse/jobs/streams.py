@@ -17,11 +17,11 @@ def stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None =
     """Ingest both feeds as streams; returns the stored posts once the
     streams are exhausted.  Pass ``state_dir`` again to resume."""
     state = state_dir or output_dir(spark, "stream-ingest")
-    counts = streaming.stream_ingest(
+    folder, counts = streaming.stream_ingest(
         spark, table_path(tables_dir, "raw_posts"), table_path(tables_dir, "raw_comments"), state
     )
     log.info("stream ingest wrote %s", counts)
-    return read_tables(spark, f"{state}/tables").posts.select(schemas.POSTS_COLUMNS)
+    return read_tables(spark, folder).posts.select(schemas.POSTS_COLUMNS)
 
 
 def stream_daily_sentiment(

@@ -103,17 +103,19 @@ def stream_ingest(
     targets: Sequence[str] = feed.DEFAULT_TARGETS,
     limit: int | None = feed.DEFAULT_LIMIT,
     max_files: int | None = None,
-) -> dict[str, int]:
+) -> tuple[str, dict[str, int]]:
     """Ingest the streams until they are exhausted, then write the seven
-    tables below ``state_dir/tables``; returns rows per table.  Calling it
-    again with the same ``state_dir`` resumes from the checkpoint."""
+    tables as a new version below ``state_dir/tables``; returns that folder
+    and the rows per table.  Calling it again with the same ``state_dir``
+    resumes from the checkpoint."""
     state = FeedState(spark, state_dir)
 
     def handle(rows: DataFrame, epoch: int) -> None:
         state.apply(state.land(rows, epoch), epoch, targets, limit)
 
     _run_stream(spark, feed_stream(spark, posts_path, comments_path, max_files), f"{state_dir}/checkpoint", handle)
-    return write_tables(state.store.tables(targets), f"{state_dir}/tables")
+    folder = f"{state_dir}/tables/version-{uuid.uuid4().hex}"
+    return folder, write_tables(state.store.tables(targets), folder)
 
 
 class ScoreState:

@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 from tickerpulse import storage
 from tickerpulse.functions.time import epoch_to_timestamp
 from tickerpulse.operators import feed
+from tickerpulse.operators.ingest import (
+    IngestTables,
+    comment_observations,
+    merge_comments,
+    merge_posts,
+    post_observations,
+)
 from tickerpulse.operators.scoring import as_timestamp
 from tickerpulse.plans.ingest import IngestResult, ingest_feed
 from tickerpulse.session import new_state_dir
@@ -46,6 +53,28 @@ def stored(
     return ingest_feed(spark, posts, comments, None, targets, limit)
 
 
+#: First-observation columns the rollups read.
+ROLLUP_POST_CONTENT = ("community", "username", "created_utc")
+ROLLUP_COMMENT_CONTENT = ("post_id", "username", "created_utc")
+
+
+def stored_for_rollups(
+    spark: SparkSession,
+    tables_dir: str,
+    targets: Sequence[str] = feed.DEFAULT_TARGETS,
+    limit: int | None = feed.DEFAULT_LIMIT,
+) -> IngestResult:
+    """Stored posts and comments with only the columns the rollups read
+    (community, username, day, latest score, links): item texts and audit
+    JSON are neither built nor shuffled.  Dimension tables are not built."""
+    posts, comments = raw_feed(spark, tables_dir)
+    kept_posts = feed.kept_posts(posts, targets, limit)
+    kept_comments = feed.kept_comments(comments, kept_posts)
+    lean_posts = merge_posts(None, post_observations(kept_posts), ROLLUP_POST_CONTENT)
+    lean_comments = merge_comments(None, comment_observations(kept_comments), ROLLUP_COMMENT_CONTENT)
+    return IngestResult(IngestTables(lean_posts, lean_comments, None, None, None), None, kept_posts, kept_comments)
+
+
 def feed_clock(raw_posts: DataFrame, raw_comments: DataFrame) -> Column:
     """The newest creation time in the landed feed, as a timestamp literal.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.jobs.common import log, output_dir, persist, raw_feed, run_time, stored, table
+from tickerpulse.jobs.common import log, output_dir, persist, raw_feed, run_time, stored, stored_for_rollups, table
 from tickerpulse.jobs.symbols import directory_data_lines, symbol_universe
 from tickerpulse.operators import rollup, scoring
 from tickerpulse.operators.ingest import comment_observations, post_observations
@@ -30,13 +30,13 @@ def _scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def post_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``post_id, ticker, date, s, w`` per scored stored post and link."""
-    posts = stored(spark, tables_dir).tables.posts
+    posts = stored_for_rollups(spark, tables_dir).tables.posts
     return rollup.mentions(posts, table(spark, tables_dir, "post_scores"), "post")
 
 
 def comment_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``comment_id, ticker, date, s, w`` per scored stored comment and link."""
-    comments = stored(spark, tables_dir).tables.comments
+    comments = stored_for_rollups(spark, tables_dir).tables.comments
     return rollup.mentions(comments, table(spark, tables_dir, "comment_scores"), "comment")
 
 
@@ -47,7 +47,7 @@ def union_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def effective_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item_kind, item_id, s, w`` per scored stored item."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     post_scores, comment_scores = _scores(spark, tables_dir)
     return rollup.effective(result.tables.posts, post_scores, "post").unionByName(
         rollup.effective(result.tables.comments, comment_scores, "comment")
@@ -62,7 +62,7 @@ def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table after merging the fresh rollup into the history:
     recomputed keys replaced, all other keys kept.  Written, then returned."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     post_scores, comment_scores = _scores(spark, tables_dir)
     daily = refresh.daily_table(result.tables, post_scores, comment_scores, table(spark, tables_dir, "daily_history"))
     return persist(spark, daily, output_dir(spark, "daily"), "daily_sentiment")
@@ -114,7 +114,7 @@ def daily_after_each_batch(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def community_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily rollup per community: a comment counts in its post's."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     post_scores, comment_scores = _scores(spark, tables_dir)
     return rollup.community_daily(result.tables.posts, result.tables.comments, post_scores, comment_scores)
 
@@ -122,7 +122,7 @@ def community_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame
 def ticker_daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked posts, linked comments and distinct authors per ticker and
     UTC day, scored or not."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     return rollup.ticker_daily_mentions(result.tables.posts, result.tables.comments)
 
 
@@ -133,7 +133,7 @@ def top_tickers_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per ticker and UTC day."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     return rollup.approx_daily_distinct_authors(result.tables.posts, result.tables.comments)
 
 
@@ -142,7 +142,7 @@ def approx_ticker_mentions(spark: SparkSession, tables_dir: str, share: float =
 
     Counts are exact partial aggregates; only the grand total reaches the
     driver, as one number."""
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     counts = rollup.mention_counts(result.tables.posts, result.tables.comments)
     total = counts.agg(F.sum("mentions")).first()[0] or 0
     return rollup.heavy_hitters(counts, int(total), share)
@@ -155,7 +155,7 @@ def approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = stored(spark, tables_dir)
+    result = stored_for_rollups(spark, tables_dir)
     return (
         result.tables.post_tickers.select(F.lit("post").alias("item_kind"), F.col("post_id").alias("item_id"), "ticker")
         .unionByName(

@@ -132,21 +132,36 @@ def _collapse(rows: DataFrame, key: str, content: Sequence[str], counters: Seque
     )
 
 
-def merge_posts(current: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """Next stored posts from the current ones and new observations."""
-    rows = observations if current is None else current.select(STORED_POSTS_COLUMNS).unionByName(observations)
-    return _collapse(rows, "post_id", _POST_CONTENT, _POST_COUNTERS, []).select(STORED_POSTS_COLUMNS)
+def merge_posts(
+    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None
+) -> DataFrame:
+    """Next stored posts from the current ones and new observations.
+
+    ``content`` narrows the first-observation columns kept (default: all);
+    the rollups keep only what they read, so item texts and audit JSON are
+    neither computed nor shuffled for them."""
+    full = content is None
+    content = _POST_CONTENT if full else list(content)
+    columns = STORED_POSTS_COLUMNS if full else ["post_id", *content, *_POST_COUNTERS, *_BOOKKEEPING]
+    rows = observations.select(columns) if current is None else current.select(columns).unionByName(
+        observations.select(columns)
+    )
+    return _collapse(rows, "post_id", content, _POST_COUNTERS, []).select(columns)
 
 
-def merge_comments(current: DataFrame | None, observations: DataFrame) -> DataFrame:
+def merge_comments(
+    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None
+) -> DataFrame:
     """Next stored comments.  A later '[deleted]' body or missing author is
     a later observation and so changes nothing but the score."""
-    rows = (
-        observations if current is None else current.select(STORED_COMMENTS_COLUMNS).unionByName(observations)
-    )
-    return _collapse(rows, "comment_id", _COMMENT_CONTENT, _COMMENT_COUNTERS, ["parent_comment_id"]).select(
-        STORED_COMMENTS_COLUMNS
+    full = content is None
+    content = _COMMENT_CONTENT if full else list(content)
+    extra = ["parent_comment_id"] if full else []
+    columns = STORED_COMMENTS_COLUMNS if full else ["comment_id", *content, *_COMMENT_COUNTERS, *_BOOKKEEPING]
+    rows = observations.select(columns) if current is None else current.select(columns).unionByName(
+        observations.select(columns)
     )
+    return _collapse(rows, "comment_id", content, _COMMENT_COUNTERS, extra).select(columns)
 
 
 def links(stored: DataFrame, key: str) -> DataFrame:

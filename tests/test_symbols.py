@@ -1,7 +1,6 @@
 """The symbol universe from two directory files with different headers."""
 
 import pytest
-from pyspark.sql.utils import AnalysisException  # noqa: F401
 
 from tickerpulse.jobs import symbols
 from tickerpulse.operators.directory import EmptyDirectoryError

@@ -43,7 +43,7 @@ def landed_copies(raw: DataFrame, source: str) -> DataFrame:
 # --- validation ------------------------------------------------------------
 
 
-def post_rejection(df: DataFrame | None = None):
+def post_rejection():
     """Reason a post row cannot be stored, or NULL when it is fine."""
     return F.when(F.col("id").isNull(), F.lit("missing_id")).when(
         F.col("created_utc").isNull(), F.lit("missing_created")

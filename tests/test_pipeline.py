@@ -13,6 +13,7 @@ from tickerpulse.jobs import rollup as rollup_jobs
 from tickerpulse.jobs import scoring as scoring_jobs
 from tickerpulse.operators import rollup
 from tickerpulse.plans import refresh
+from tickerpulse.plans.ingest import ingest_feed
 from tickerpulse.sources.tables import read_table
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -209,3 +210,21 @@ def test_unweighted_mentions_count(spark, two_runs):
     mentions = rollup_jobs.union_mentions(spark, two_runs)
     assert mentions.where("ticker = 'I'").count() == 1
     assert rollup.daily_rollup(mentions).where("ticker = 'GME'").count() == 2
+
+
+def test_every_run_equals_a_refresh_of_the_feed_so_far(spark, odd_dir):
+    per_run = rollup_jobs.daily_after_each_batch(spark, odd_dir)
+    posts, comments = common.raw_feed(spark, odd_dir)
+    clock = common.feed_clock(posts, comments)
+    lexicon = read_table(spark, odd_dir, "lexicon")
+    runs = sorted(r[0] for r in per_run.select("after_batch").distinct().collect())
+    assert len(runs) >= 2
+    for run in runs:
+        result = ingest_feed(spark, posts.where(posts.batch_id <= run), comments.where(comments.batch_id <= run))
+        scores_p = refresh.effective_scores(result.tables.posts, read_table(spark, odd_dir, "post_scores"), lexicon, "posts", clock)
+        scores_c = refresh.effective_scores(
+            result.tables.comments, read_table(spark, odd_dir, "comment_scores"), lexicon, "comments", clock
+        )
+        expected = spark_rows(refresh.daily_table(result.tables, scores_p, scores_c, None))
+        got = spark_rows(per_run.where(per_run.after_batch == run).drop("after_batch"))
+        assert diff(got, expected) is None, run

@@ -95,4 +95,4 @@ class RangeHash:
     def windows(self, size: int) -> np.ndarray:
         """The hash of every window of ``size`` values, by start."""
         n = max(0, len(self.sums) - size)
-        return mix((self.sums[size:] - self.sums[:n]) * self.inverse[:n] + np.uint64(size) * _MIX)
+        return mix((self.sums[size:] - self.sums[:n]) * self.inverse[:n] + np.uint64(size * int(_MIX) % (1 << 64)))

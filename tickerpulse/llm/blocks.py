@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tickerpulse.llm.store import saved
 from tickerpulse.llm.text import RangeHash, utf8
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Keys that one range task reads on average.
-KEYS_PER_RANGE = 2_000_000
+KEYS_PER_RANGE = 500_000
 NO_ID = np.iinfo(np.int64).max
 
 

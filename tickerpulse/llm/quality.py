@@ -130,12 +130,12 @@ def measures(text: Column) -> Column:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``docs`` with a struct column ``quality``: the measures, the names of
-    the ``failed`` rules, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, into: str = "quality") -> DataFrame:
+    """``docs`` with a struct column: the measures, the names of the ``failed``
+    rules, ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and fails; a column named ``quality``
-    is replaced; rows are judged one by one, so repeated rows are too.
+    A null or empty text has no words and fails; a column named like
+    ``into`` is replaced; rows are judged one by one, so repeated rows are too.
     """
 
     def verdicts(m: Column) -> Column:
@@ -148,7 +148,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             (F.size(names) == 0).alias("kept"),
         ))
 
-    return docs.withColumn("quality", bound(measures(F.col("text")), verdicts))
+    return docs.withColumn(into, bound(measures(F.col("text")), verdicts))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ PLACEHOLDER = "<secret>"
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality.judge(docs).where("quality.kept").drop("quality")
+    return quality.judge(docs, into="_verdict").where("_verdict.kept").drop("_verdict")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, with secrets replaced by a placeholder and ``n_chars`` counted anew."""
     ledger = secrets.Ledger(spark, new_state_dir(spark, "secret-ledger"))
     found = secrets.scan(docs, ledger, path="doc_id").where(F.size("spans") > 0)
-    found = saved(found.groupBy(F.col("path").alias("doc_id")).agg(F.first("spans").alias("spans")), "secrets")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
+    found = saved(found.groupBy(F.col("path").alias("doc_id")).agg(F.first("spans").alias("_secrets")), "secrets")
+    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_secrets")))
     cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(docs.columns)
 
 

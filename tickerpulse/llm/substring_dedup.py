@@ -64,7 +64,7 @@ def factors(found: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndarra
     new = np.ones(len(found), bool)
     new[1:] = (np.diff(found) != 1) | (np.diff(row) != 0)
     first = np.flatnonzero(new)
-    return found[first], found[np.append(first[1:], len(found)) - 1] + window
+    return found[first], found[np.append(first, len(found))[1:] - 1] + window
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

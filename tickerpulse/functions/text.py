@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A candidate ticker: a maximal run of Unicode letters, Unicode numbers and
-#: '_' made only of one to five ASCII capitals.  The look-arounds stand in
-#: for a word boundary, which in Java differs from the definition next to
-#: combining marks and characters such as '²'.
-TICKER_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]{1,5}(?![\p{L}\p{N}_])"
+#: A word: a maximal run of Unicode letters, Unicode numbers and '_'.  Whole
+#: runs are matched, because a look-behind would see only half of a character
+#: beyond the basic plane.
+WORD_PATTERN = r"[\p{L}\p{N}_]+"
+
+#: A candidate ticker: a word made only of one to five ASCII capitals.
+TICKER_PATTERN = r"^[A-Z]{1,5}\z"
 
 #: Characters Python's ``str.split()`` treats as white space (Unicode
 #: White_Space plus the four ASCII information separators 0x1C-0x1F).
@@ -28,8 +30,8 @@ PUNCTUATION_CLASS = r"[\x{21}-\x{2f}\x{3a}-\x{40}\x{5b}-\x{60}\x{7b}-\x{7e}]"
 
 def extract_tickers(text: Column) -> Column:
     """Distinct candidate ticker symbols mentioned in ``text`` (NULL gives [])."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TICKER_PATTERN), 0)
-    return F.array_distinct(found)
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    return F.array_distinct(F.filter(words, lambda word: word.rlike(TICKER_PATTERN)))
 
 
 def post_text(title: Column, selftext: Column) -> Column:

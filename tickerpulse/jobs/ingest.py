@@ -129,13 +129,20 @@ def link_comment_tickers(spark: SparkSession, tables_dir: str, split_at: int | N
 
 
 def upsert_communities(
-    spark: SparkSession, tables_dir: str, targets: Sequence[str] = feed.DEFAULT_TARGETS
+    spark: SparkSession,
+    tables_dir: str,
+    targets: Sequence[str] = feed.DEFAULT_TARGETS,
+    split_at: int | None = None,
 ) -> DataFrame:
-    """``community, community_id`` for every requested listing."""
-    return persist(
-        spark, merge.insert_absent(None, merge.community_rows(spark, targets), "community"),
-        output_dir(spark, "communities"), "communities",
-    )
+    """``community, community_id`` for every requested listing, merged
+    run-split: names that earlier runs listed keep their id."""
+    raw_posts, _ = raw_feed(spark, tables_dir)
+    requested = merge.community_rows(spark, targets)
+    earlier = raw_posts.where(F.col("batch_id") < F.lit(_split_run(raw_posts, split_at)))
+    listed = earlier.select(F.col("listing").alias("community")).distinct()
+    folder = output_dir(spark, "communities")
+    current = persist(spark, requested.join(listed, "community", "left_semi"), folder, "current")
+    return persist(spark, merge.insert_absent(current, requested, "community"), folder, "communities")
 
 
 def upsert_authors(spark: SparkSession, tables_dir: str, split_at: int | None = None) -> DataFrame:

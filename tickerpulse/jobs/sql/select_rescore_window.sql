@@ -1,6 +1,6 @@
 -- Stored items created within 14 days before the newest creation time in the feed.
 clock AS (
-    SELECT make_timestamp(CAST(round(max(created_utc) * 1000000) AS BIGINT)) AS as_of
+    SELECT make_timestamp(CAST(floor(max(created_utc)) AS BIGINT) * 1000000 + CAST(round_even((max(created_utc) - floor(max(created_utc))) * 1000000, 0) AS BIGINT)) AS as_of
     FROM (SELECT created_utc FROM raw_posts UNION ALL SELECT created_utc FROM raw_comments)
 ),
 result AS (

@@ -30,7 +30,7 @@ stored_posts AS (
            coalesce(f.permalink, '') AS permalink,
            CAST(coalesce(l.score, 0) AS BIGINT) AS score,
            CAST(coalesce(l.num_comments, 0) AS BIGINT) AS num_comments,
-           make_timestamp(CAST(round(f.created_utc * 1000000) AS BIGINT)) AS created_utc
+           make_timestamp(CAST(floor(f.created_utc) AS BIGINT) * 1000000 + CAST(round_even((f.created_utc - floor(f.created_utc)) * 1000000, 0) AS BIGINT)) AS created_utc
     FROM post_first f JOIN post_last l USING (id)
 ),
 comment_first AS (
@@ -46,7 +46,7 @@ stored_comments AS (
            'u_' || coalesce(nullif(f.author, ''), 'deleted') AS username,
            coalesce(f.body, '') AS body,
            CAST(coalesce(l.score, 0) AS BIGINT) AS score,
-           make_timestamp(CAST(round(f.created_utc * 1000000) AS BIGINT)) AS created_utc,
+           make_timestamp(CAST(floor(f.created_utc) AS BIGINT) * 1000000 + CAST(round_even((f.created_utc - floor(f.created_utc)) * 1000000, 0) AS BIGINT)) AS created_utc,
            CAST(NULL AS VARCHAR) AS parent_comment_id
     FROM comment_first f JOIN comment_last l USING (id)
 ),

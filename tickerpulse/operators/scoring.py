@@ -77,8 +77,9 @@ def scan_for_scoring(
 
 
 def window_start(as_of: Column, since_days: int) -> Column:
-    """``as_of`` minus ``since_days`` days (the boundary is included)."""
-    return as_of - F.make_dt_interval(F.lit(since_days))
+    """``as_of`` minus ``since_days`` days of 24 hours (the boundary is
+    included), also across a clock change in the session's zone."""
+    return F.timestamp_micros(F.unix_micros(as_of.cast("timestamp")) - F.lit(since_days * 86_400_000_000))
 
 
 def sentiment_rows(

@@ -150,8 +150,9 @@ class RunStore:
         self.root = root.rstrip("/")
 
     def committed_runs(self) -> list[int]:
-        names = storage.list_dirs(self.spark, f"{self.root}/commits")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
+        folder = f"{self.root}/commits"
+        names = [n for n in storage.list_dirs(self.spark, folder) if n.startswith("run=")]
+        return sorted(int(n.split("=", 1)[1]) for n in names if storage.is_complete(self.spark, f"{folder}/{n}"))
 
     def _committed_attempt(self, run: int) -> str:
         """The attempt of the newest commit of ``run`` (attempts committed

@@ -47,6 +47,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder was written to the end.  Spark creates the
+    folder first and its success mark last, so a stopped write has none."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

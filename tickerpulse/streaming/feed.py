@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tickerpulse import schemas, storage
 from tickerpulse.operators import feed, scoring
 from tickerpulse.plans import refresh
-from tickerpulse.plans.ingest import RunStore, write_tables
+from tickerpulse.plans.ingest import IngestTables, RunStore, write_tables
 
 _SOURCE = "_source"
 
@@ -128,10 +128,9 @@ class ScoreState:
         self.root = root.rstrip("/")
 
     def rows(self, table_name: str) -> DataFrame | None:
-        path = f"{self.root}/{table_name}"
-        if not storage.path_exists(self.spark, path):
-            return None
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+        folders = [f"{self.root}/{table_name}/{n}" for n in storage.list_dirs(self.spark, f"{self.root}/{table_name}")]
+        done = [path for path in folders if storage.is_complete(self.spark, path)]
+        return self.spark.read.parquet(*done) if done else None
 
     def current(self, stored_items: DataFrame, given: DataFrame, table_name: str) -> DataFrame:
         """The score table: the given rows plus stream scores of the items'
@@ -186,7 +185,13 @@ def stream_daily_sentiment(
         state.apply(state.land(rows, epoch), epoch, targets, limit)
         if not state.store.committed_runs():
             return
-        tables = state.store.tables(targets)
+        # Written once per micro-batch; scores and rollup read the merged items back.
+        merged, written = state.store.tables(targets), f"{state_dir}/tables/epoch-{epoch}-{uuid.uuid4().hex}"
+        write_tables(merged, written)
+        tables = IngestTables(
+            storage.read_table(spark, f"{written}/posts"), storage.read_table(spark, f"{written}/comments"),
+            merged.authors, merged.communities, merged.tickers,
+        )
         scores.score_new(tables.posts, post_scores, lexicon, "posts", as_of, epoch)
         scores.score_new(tables.comments, comment_scores, lexicon, "comments", as_of, epoch)
         daily = refresh.daily_table(
@@ -202,7 +207,10 @@ def stream_daily_sentiment(
     _run_stream(spark, feed_stream(spark, posts_path, comments_path, max_files), f"{state_dir}/checkpoint", handle)
     if latest["daily"] is None:
         # Resumed with nothing new: the newest daily table an earlier run wrote.
-        done = [n for n in storage.list_dirs(spark, f"{state_dir}/daily") if n.startswith("epoch-")]
+        done = [
+            n for n in storage.list_dirs(spark, f"{state_dir}/daily")
+            if n.startswith("epoch-") and storage.is_complete(spark, f"{state_dir}/daily/{n}")
+        ]
         if not done:
             raise ValueError("the streams delivered no rows")
         newest = max(done, key=lambda n: int(n.split("-")[1]))

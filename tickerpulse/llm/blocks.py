@@ -82,7 +82,7 @@ def to_blocks(docs: DataFrame) -> DataFrame:
 
 def ranges_for(keys: float) -> int:
     """A power of two of hash ranges for about so many keys."""
-    return 1 << max(3, int(np.ceil(np.log2(max(1.0, keys / KEYS_PER_RANGE)))))
+    return 1 << max(6, int(np.ceil(np.log2(max(1.0, keys / KEYS_PER_RANGE)))))
 
 
 def by_range(block: int, keys: np.ndarray, ranges: int) -> pa.RecordBatch:

@@ -119,8 +119,12 @@ def with_shared_keys(
                 row = batch.slice(i, 1).to_pylist()[0]
                 yield by_range(row["block"], keys_of(row), ranges)
 
-    sent = answered.mapInArrow(ask, "block long, range int, keys binary")
-    answers = saved(sent.groupBy("range").applyInPandas(_shared, "block long, keys binary"), "shared-keys")
+    # No name may hold the plan that has run, or its shuffle files stay.
+    answers = saved(
+        answered.mapInArrow(ask, "block long, range int, keys binary")
+        .groupBy("range").applyInPandas(_shared, "block long, keys binary"),
+        "shared-keys",
+    )
     release_shuffles(blocks)
     answers = answers.groupBy("block").agg(F.collect_list("keys").alias("shared"))
     return blocks.join(answers, "block", "left")

@@ -2,8 +2,9 @@
 
 Passages are TF-IDF vectors over hashed words.  A randomised SVD of the
 benchmark's passages, computed by Spark tasks that each add up their rows'
-products, gives the latent space.  Every passage of every document is compared
-with all benchmark items by cosine there.  A candidate counts as a leak when
+products, gives the latent spaces: one for every group of items that is small
+enough for each item to keep its full length.  Every passage of every document
+is compared with all benchmark items by cosine there.  A candidate counts as a leak when
 the longest common subsequence of words covers most of the item, and also
 covers its end, which holds the answer.
 """
@@ -22,6 +23,7 @@ from tickerpulse.llm.store import documents
 from tickerpulse.llm.text import RangeHash, slices, utf8, word_spans
 
 TERMS = 1 << 16
+#: Dimensions of a latent space, and so the most items that share one.
 RANK = 200
 PASSAGE_WORDS = 32
 STRIDE = 16
@@ -75,36 +77,42 @@ def passage_matrix(words: list[np.ndarray], weights: np.ndarray) -> tuple[np.nda
     return used, rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that span the space and their right singular vectors (terms x rank).
+def latent_spaces(items: DataFrame, weights: np.ndarray, spaces: int, rank: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each ``space`` from 0, the terms that span it and their right singular vectors (terms x rank).
 
-    Each of the two rounds multiplies the passage matrix and its transpose
-    with the current basis; tasks return sums per term."""
-    spark = benchmark.sparkSession
-    basis = np.random.default_rng(7).standard_normal((TERMS, rank), np.float32)
-    used = np.arange(TERMS)
+    Each of the two rounds multiplies the passage matrix of every space and
+    its transpose with the current basis; tasks return sums per term."""
+    spark = items.sparkSession
+    bases = [(np.arange(TERMS), np.random.default_rng(7).standard_normal((TERMS, rank), np.float32))] * spaces
     for _ in range(2):
-        shared = spark.sparkContext.broadcast((used, basis, weights))
+        shared = spark.sparkContext.broadcast((bases, weights))
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            used, basis, weights = shared.value
+            bases, weights = shared.value
             for batch in batches:
-                for _, words, rows in word_hashes(batch["text"]):
-                    terms, matrix = passage_matrix(np.split(words, rows[1:-1]), weights)
-                    product = matrix.T @ (matrix @ basis[np.searchsorted(used, terms)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(terms), pa.array([row.tobytes() for row in product], pa.binary())], ["term", "sums"]
-                    )
-
-        # The sums have at most one row per term and slice of the benchmark, which few tasks read.
-        table = benchmark.select("text").coalesce(4).mapInArrow(multiply, "term long, sums binary").toArrow()
-        found, where = np.unique(table["term"].to_numpy(), return_inverse=True)
-        product = np.zeros((len(found), rank), np.float32)
-        if len(found):
-            np.add.at(product, where, np.frombuffer(b"".join(table["sums"].to_pylist()), np.float32).reshape(-1, rank))
-        used, basis = found, np.linalg.qr(product)[0].astype(np.float32)
-        rank = basis.shape[1]
-    return used, basis
+                space_of = batch["space"].to_numpy()
+                for first, words, rows in word_hashes(batch["text"]):
+                    passages = np.split(words, rows[1:-1])
+                    here = space_of[first : first + len(passages)]
+                    for space in np.unique(here):
+                        used, basis = bases[space]
+                        terms, matrix = passage_matrix([passages[i] for i in np.flatnonzero(here == space)], weights)
+                        product = matrix.T @ (matrix @ basis[np.searchsorted(used, terms)])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(terms), space)), pa.array(terms), pa.array([row.tobytes() for row in product], pa.binary())],
+                            ["space", "term", "sums"],
+                        )
+
+        # The sums have at most one row per space, term and slice of the benchmark, which few tasks read.
+        table = items.coalesce(4).mapInArrow(multiply, "space long, term long, sums binary").toArrow()
+        space_of, bases = table["space"].to_numpy(), []
+        for space in range(spaces):
+            part = table.filter(pa.array(space_of == space))
+            found, where = np.unique(part["term"].to_numpy(), return_inverse=True)
+            product = np.zeros((len(found), rank), np.float32)
+            np.add.at(product, where, np.frombuffer(b"".join(part["sums"].to_pylist()), np.float32).reshape(len(where), -1))
+            bases.append((found, np.linalg.qr(product)[0].astype(np.float32)))
+    return bases
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -121,39 +129,51 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 
 @dataclass(frozen=True)
-class Index:
-    """The benchmark items in the latent space; picklable and as large as the benchmark."""
+class Space:
+    """A latent space with its items, which are numbered from ``first``."""
 
-    weights: np.ndarray
+    first: int
     place: np.ndarray  # term -> row of basis, or -1
     basis: np.ndarray
+    items: np.ndarray
+
+
+@dataclass(frozen=True)
+class Index:
+    """The benchmark items in their latent spaces; picklable and grows with the benchmark."""
+
+    weights: np.ndarray
+    spaces: list[Space]
     item_ids: list
     item_words: list[list[int]]
-    items: np.ndarray
 
     def candidates(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, first word, item, cosine) of every passage that is near an item."""
+        if not len(words):
+            return
         terms = (words % TERMS).astype(np.int64)
-        weight, at = self.weights[terms], self.place[terms]
+        weight = self.weights[terms]
         energy = np.concatenate([[0.0], np.cumsum(weight.astype(np.float64) ** 2)])
-        inside = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, weight, 0).astype(np.float64) ** 2)])
         counts = np.diff(rows)
         passages = np.where(counts > 0, np.maximum(1, -(-(counts - STRIDE) // STRIDE)), 0)
         row = np.repeat(np.arange(len(counts)), passages)
         start = rows[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * STRIDE
         end = np.minimum(start + PASSAGE_WORDS, rows[row + 1])
         whole = energy[end] - energy[start]
-        # The cosine is at most the share of the passage that lies in the benchmark's terms.
-        chosen = np.flatnonzero(inside[end] - inside[start] >= LEAST_COSINE**2 * whole)
-        for some in np.array_split(chosen, -(-len(chosen) // 256) or 1):
-            spread = start[some, None] + np.arange(PASSAGE_WORDS)
-            real = spread < end[some, None]
-            spread = np.minimum(spread, max(0, len(words) - 1))
-            gains = np.where(real & (at[spread] >= 0), weight[spread], 0) if len(words) else np.zeros((0, PASSAGE_WORDS))
-            latent = np.einsum("pw,pwr->pr", gains, self.basis[at[spread]]) if len(some) else np.zeros((0, self.basis.shape[1]))
-            cosine = latent @ self.items.T / np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
-            for p, item in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-                yield int(row[some[p]]), int(start[some[p]]), int(item), float(cosine[p, item])
+        for space in self.spaces:
+            at = space.place[terms]
+            inside = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, weight, 0).astype(np.float64) ** 2)])
+            # The cosine is at most the share of the passage that lies in the terms of the space.
+            chosen = np.flatnonzero(inside[end] - inside[start] >= LEAST_COSINE**2 * whole)
+            for some in np.array_split(chosen, -(-len(chosen) // 256) or 1):
+                spread = start[some, None] + np.arange(PASSAGE_WORDS)
+                real = spread < end[some, None]
+                spread = np.minimum(spread, len(words) - 1)
+                gains = np.where(real & (at[spread] >= 0), weight[spread], 0)
+                latent = np.einsum("pw,pwr->pr", gains, space.basis[at[spread]])
+                cosine = latent @ space.items.T / np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
+                for p, item in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
+                    yield int(row[some[p]]), int(start[some[p]]), space.first + int(item), float(cosine[p, item])
 
     def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """(row, item, cosine, common share) for every leaked item of every row, best passage first."""
@@ -162,6 +182,10 @@ class Index:
             for row, start, item, cosine in self.candidates(words, rows):
                 wanted = self.item_words[item]
                 region = words[max(rows[row], start - len(wanted)) : min(rows[row + 1], start + PASSAGE_WORDS + len(wanted))].tolist()
+                # No common subsequence is longer than the number of the item's words that occur here at all.
+                present = set(region)
+                if sum(w in present for w in wanted) < LEAST_COMMON * len(wanted):
+                    continue
                 common = common_subsequence(wanted, region) / len(wanted)
                 answer = wanted[-max(3, len(wanted) // 5) :]
                 if common >= LEAST_COMMON and common_subsequence(answer, region) >= LEAST_ANSWER * len(answer):
@@ -172,17 +196,22 @@ class Index:
 
 def build_index(docs: DataFrame, benchmark: DataFrame) -> Index:
     weights = term_weights(docs)
-    used, basis = latent_space(benchmark, weights)
-    place = np.full(TERMS, -1, np.int32)
-    place[used] = np.arange(len(used))
     table = benchmark.select("item_id", "text").toArrow()
     words = [w for _, hashes, rows in word_hashes(table["text"].combine_chunks()) for w in np.split(hashes, rows[1:-1])] if len(table) else []
     kept = [i for i, w in enumerate(words) if len(w)]
-    words = [words[i] for i in kept]
-    terms, matrix = passage_matrix(words, weights)
-    items = matrix @ basis[place[terms]] if words else np.zeros((0, basis.shape[1]), np.float32)
-    ids = table["item_id"].to_pylist()
-    return Index(weights, place, basis if len(basis) else np.zeros((1, basis.shape[1]), np.float32), [ids[i] for i in kept], [w.tolist() for w in words], items)
+    if not kept:
+        return Index(weights, [], [], [])
+    table, words = table.take(pa.array(kept)), [words[i] for i in kept]
+    groups = np.array_split(np.arange(len(words)), -(-len(words) // RANK))
+    space_of = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    items = docs.sparkSession.createDataFrame(pa.table({"space": space_of, "text": table["text"]}))
+    spaces = []
+    for group, (used, basis) in zip(groups, latent_spaces(items, weights, len(groups), len(groups[0])), strict=True):
+        place = np.full(TERMS, -1, np.int32)
+        place[used] = np.arange(len(used))
+        terms, matrix = passage_matrix([words[i] for i in group], weights)
+        spaces.append(Space(int(group[0]), place, basis, matrix @ basis[place[terms]]))
+    return Index(weights, spaces, table["item_id"].to_pylist(), [w.tolist() for w in words])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -238,6 +238,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item.  Each row is judged by its own text, so ids play no part."""
+    shared = docs.sparkSession.sparkContext.broadcast(build_index(docs, benchmark))
+
+    @F.arrow_udf("boolean")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            kept = np.ones(len(texts), bool)
+            kept[[row for row, *_ in shared.value.leaks(texts)]] = False
+            yield pa.array(kept)
+
+    return docs.where(clean(F.col("text")))
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")

@@ -90,13 +90,18 @@ class Ledger:
         scanned.write.parquet(f"{self.path}/scan-{uuid4().hex}")
 
 
+def blob_of(text: Column) -> Column:
+    """The address of a content.  Null contents count as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def scan(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule] = RULES, path: str = "path", text: str = "text") -> DataFrame:
     """``path, blob, spans`` for every row of ``versions``.
 
     Null contents count as empty.  Repeated rows and equal contents are
     scanned once and reported for each row; other columns are ignored."""
     content = F.coalesce(F.col(text), F.lit(""))
-    addressed = versions.select(F.col(path).alias("path"), F.sha2(content.cast("binary"), 256).alias("blob"), content.alias("text"))
+    addressed = versions.select(F.col(path).alias("path"), blob_of(F.col(text)).alias("blob"), content.alias("text"))
     keys = F.array(*[F.lit(r.key) for r in rules])
     blobs = addressed.groupBy("blob").agg(F.first("text").alias("text"))
     seen = ledger.read()

@@ -22,19 +22,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.judge(docs, into="_verdict").where("_verdict.kept").drop("_verdict")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(saved(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs, 3, 3).where("doc_id <> component_id"))
+    """One row of each near-duplicate group: of those with the smallest doc_id, the first.
+
+    Ids may be missing or repeated, so each row is written with a key of its own."""
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), 3, 3)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    dropped = saved(keyed.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, decontamination.find_leaks(docs, benchmark))
+    return decontamination.without_leaks(docs, benchmark)
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -53,9 +57,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, with secrets replaced by a placeholder and ``n_chars`` counted anew."""
     ledger = secrets.Ledger(spark, new_state_dir(spark, "secret-ledger"))
     found = secrets.scan(docs, ledger, path="doc_id").where(F.size("spans") > 0)
-    found = saved(found.groupBy(F.col("path").alias("doc_id")).agg(F.first("spans").alias("_secrets")), "secrets")
+    found = saved(found.groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_secrets")), "secrets")
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_secrets")))
-    cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
+    # Findings belong to a content, so they reach every row that holds it, whatever its id.
+    cleaned = docs.withColumn("_blob", secrets.blob_of(F.col("text"))).join(found, "_blob", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(docs.columns)

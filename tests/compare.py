@@ -1,4 +1,5 @@
-"""Comparing a Spark result with a reference result, as sorted rows.
+"""Writing small tables, and comparing a Spark result with a reference
+result as sorted rows.
 
 Floats compare with a small relative tolerance (sums may be combined in a
 different order), timestamps as UTC instants, and NULL equals NULL.
@@ -8,15 +9,28 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
+from tickerpulse import schemas
+
 TABLES = (
     "raw_posts raw_comments post_scores comment_scores daily_history directory_lines stop_symbols lexicon"
 ).split()
 
 
+def write_tables(spark, folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write small tables with their declared schemas; tables not given are
+    written empty.  Returns the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in schemas.TABLES.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -40,15 +40,3 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(data_root() / "sf0.001")
-
-
-def write_tables(spark, folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write small tables with their declared schemas; tables not given are
-    written empty.  Returns the folder."""
-    from tickerpulse import schemas
-
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.TABLES.items():
-        rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)

@@ -4,7 +4,7 @@ hand-computed results, plus the merge laws on the tables with odd rows."""
 import datetime as dt
 
 import pytest
-from compare import diff, spark_rows
+from compare import diff, spark_rows, write_tables
 
 from tickerpulse import schemas
 from tickerpulse.jobs import common
@@ -66,8 +66,6 @@ EXPECTED_DAILY = [
 
 @pytest.fixture(scope="module")
 def two_runs(spark, tmp_path_factory):
-    from conftest import write_tables
-
     return write_tables(
         spark,
         tmp_path_factory.mktemp("two-runs"),

@@ -1,6 +1,7 @@
 """The symbol universe from two directory files with different headers."""
 
 import pytest
+from compare import write_tables
 
 from tickerpulse.jobs import symbols
 from tickerpulse.operators.directory import EmptyDirectoryError
@@ -39,8 +40,6 @@ def _lines(files):
 
 @pytest.fixture()
 def directories(spark, tmp_path):
-    from conftest import write_tables
-
     return write_tables(spark, tmp_path / "dirs", {"directory_lines": _lines([("nasdaqlisted", NASDAQ), ("otherlisted", OTHER)])})
 
 
@@ -65,8 +64,6 @@ def test_normalization_keeps_space_before_cut(spark, directories):
 
 
 def test_header_only_file_is_an_error(spark, tmp_path):
-    from conftest import write_tables
-
     folder = write_tables(spark, tmp_path / "empty", {"directory_lines": _lines([("nasdaqlisted", NASDAQ), ("otherlisted", "ACT Symbol|ETF")])})
     with pytest.raises(EmptyDirectoryError):
         symbols.build_symbol_universe(spark, folder)

@@ -4,10 +4,10 @@ the small copy of the tables with odd rows and on the smallest scale."""
 import pytest
 from compare import diff, duckdb_connection, spark_rows, sql_rows
 
-from tickerpulse.jobs import feed, ingest, reference_sql, rollup, scoring, symbols
+from tickerpulse.jobs import erasure, feed, ingest, reference_sql, reports, rollup, scoring, symbols
 
 JOBS = {}
-for module in (feed, ingest, rollup, scoring, symbols):
+for module in (erasure, feed, ingest, reports, rollup, scoring, symbols):
     for name in reference_sql.names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -63,14 +63,16 @@ def stored_for_rollups(
     tables_dir: str,
     targets: Sequence[str] = feed.DEFAULT_TARGETS,
     limit: int | None = feed.DEFAULT_LIMIT,
+    post_content: Sequence[str] = ROLLUP_POST_CONTENT,
 ) -> IngestResult:
     """Stored posts and comments with only the columns the rollups read
-    (community, username, day, latest score, links): item texts and audit
-    JSON are neither built nor shuffled.  Dimension tables are not built."""
+    (``post_content`` of posts, username, day, latest score, links): item
+    texts and audit JSON are neither built nor shuffled.  Dimension tables
+    are not built."""
     posts, comments = raw_feed(spark, tables_dir)
     kept_posts = feed.kept_posts(posts, targets, limit)
     kept_comments = feed.kept_comments(comments, kept_posts)
-    lean_posts = merge_posts(None, post_observations(kept_posts), ROLLUP_POST_CONTENT)
+    lean_posts = merge_posts(None, post_observations(kept_posts), post_content)
     lean_comments = merge_comments(None, comment_observations(kept_comments), ROLLUP_COMMENT_CONTENT)
     return IngestResult(IngestTables(lean_posts, lean_comments, None, None, None), None, kept_posts, kept_comments)
 

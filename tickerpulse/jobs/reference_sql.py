@@ -28,4 +28,4 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The complete statement for query ``name``."""
     shared = ",\n".join(_read(s) for s in _SHARED)
-    return f"WITH\n{shared},\n{_read(name)}\nSELECT * FROM result"
+    return f"WITH RECURSIVE\n{shared},\n{_read(name)}\nSELECT * FROM result"

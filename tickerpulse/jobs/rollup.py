@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.jobs.common import log, output_dir, persist, raw_feed, run_time, stored, stored_for_rollups, table
-from tickerpulse.jobs.symbols import directory_data_lines, symbol_universe
+from tickerpulse.jobs.symbols import directory_data_lines, listed_symbols, symbol_universe
 from tickerpulse.operators import rollup, scoring
 from tickerpulse.operators.ingest import comment_observations, post_observations
+from tickerpulse.operators.model import ClassifierFactory, punctuation_classifier_factory
 from tickerpulse.plans import refresh
 
 #: Share of all mentions from which a ticker counts as heavily mentioned.
@@ -74,9 +75,11 @@ def aggregate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_daily_sentiment(spark, tables_dir)
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Ingest, score new posts and comments with the lexicon, roll up; the
-    daily table after the run."""
+def full_refresh(
+    spark: SparkSession, tables_dir: str, as_of=None, model: ClassifierFactory | None = None
+) -> DataFrame:
+    """Ingest, score new posts and comments with the lexicon (and the model,
+    if one is given), roll up; the daily table after the run."""
     posts, comments = raw_feed(spark, tables_dir)
     post_scores, comment_scores = _scores(spark, tables_dir)
     result = refresh.full_refresh(
@@ -89,11 +92,20 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
         table(spark, tables_dir, "lexicon"),
         run_time(as_of, posts, comments),
         output_dir(spark, "full-refresh"),
+        model=model,
     )
     log.info("full refresh counts %s", result.counts)
     return result.daily
 
 
+def full_refresh_with_model(
+    spark: SparkSession, tables_dir: str, as_of=None, model: ClassifierFactory = punctuation_classifier_factory
+) -> DataFrame:
+    """A full refresh in which newly scored items enter the daily table with
+    the model's signed score.  A simple stand-in serves as the model by default."""
+    return full_refresh(spark, tables_dir, as_of, model)
+
+
 def daily_after_each_batch(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """``after_batch, ticker, date, sentiment, count, weight_sum``: the
     rollup as a full refresh over the runs up to each run would leave it."""
@@ -187,7 +199,7 @@ def keep_valid_tickers(
     spark: SparkSession, tables_dir: str, symbol_columns: Sequence[str] = ("Symbol",)
 ) -> DataFrame:
     """Ticker links whose symbol is a listed equity symbol."""
-    universe = symbol_universe(spark, tables_dir, symbol_columns)
+    universe = listed_symbols(spark, tables_dir, symbol_columns)
     return only_listed(_links(spark, tables_dir), universe).select("item_kind", "item_id", "ticker")
 
 
@@ -198,7 +210,7 @@ def daily_sentiment_curated(
     mentions = union_mentions(spark, tables_dir)
     curated = only_listed(
         without_stop_symbols(mentions, table(spark, tables_dir, "stop_symbols")),
-        symbol_universe(spark, tables_dir, symbol_columns),
+        listed_symbols(spark, tables_dir, symbol_columns),
     )
     return rollup.daily_rollup(curated)
 

@@ -14,11 +14,27 @@ from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.functions.sentiment import signed_sentiment as signed
-from tickerpulse.jobs.common import both_kinds, log, output_dir, raw_feed, run_time, stored, table
+from tickerpulse.jobs.common import (
+    both_kinds,
+    log,
+    output_dir,
+    persist,
+    raw_feed,
+    run_time,
+    stored,
+    stored_for_rollups,
+    table,
+)
 from tickerpulse.operators import lexicon as lex
 from tickerpulse.operators import scoring
-from tickerpulse.operators.model import ClassifierFactory, model_scores, valence_classifier_factory
-from tickerpulse.plans.refresh import score_and_merge
+from tickerpulse.operators.model import (
+    ClassifierFactory,
+    model_scores,
+    punctuation_classifier_factory,
+    valence_classifier_factory,
+)
+from tickerpulse.plans.refresh import backfill_model_scores as backfill
+from tickerpulse.plans.refresh import daily_table, score_and_merge
 
 _SCORES = {"posts": "post_scores", "comments": "comment_scores"}
 
@@ -244,3 +260,21 @@ def score_items_with_model(
             "scored_at",
         )
     )
+
+
+def backfill_model_scores(
+    spark: SparkSession, tables_dir: str, as_of=None, model: ClassifierFactory = punctuation_classifier_factory
+) -> DataFrame:
+    """Classify stored items whose score rows lack a model score, and roll up
+    again; the daily table afterwards.  A simple stand-in serves as the model
+    by default."""
+    clock = run_time(as_of, *raw_feed(spark, tables_dir))
+    folder = output_dir(spark, "backfill")
+    tables, scores = stored(spark, tables_dir).tables, []
+    for name, items in (("posts", tables.posts), ("comments", tables.comments)):
+        current = _scores_of(spark, tables_dir, name)
+        next_scores, classified = backfill(spark, items, current, name, clock, folder, model)
+        log.info("classified %d %s", classified, name)
+        scores.append(next_scores)
+    lean = stored_for_rollups(spark, tables_dir).tables
+    return persist(spark, daily_table(lean, *scores, table(spark, tables_dir, "daily_history")), folder, "daily_sentiment")

@@ -39,4 +39,17 @@ dir_valid AS (
 ),
 symbol_universe AS (
     SELECT DISTINCT symbol FROM dir_valid
+),
+-- The same over the symbol columns of all directories.
+all_listed AS (
+    SELECT DISTINCT symbol
+    FROM (
+        SELECT regexp_extract(upper(regexp_replace(regexp_replace(coalesce(symbol, act_symbol),
+                   '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+', ''), '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '')),
+                   '^[^./-]*') AS symbol
+        FROM dir_union
+        WHERE NOT (coalesce(upper(etf) = 'Y', false) OR coalesce(upper(test_issue) = 'Y', false)
+                   OR coalesce(upper(nextshares) = 'Y', false))
+    )
+    WHERE regexp_full_match(symbol, '\p{L}{1,5}')
 )

@@ -96,4 +96,15 @@ item_link_rows AS (
     UNION ALL
     SELECT 'comment', c.comment_id, k.ticker, CAST(c.created_utc AS DATE), c.username
     FROM stored_comments c JOIN comment_links k USING (comment_id)
+),
+daily_table AS (
+    SELECT * FROM daily_rows
+    UNION ALL
+    SELECT DISTINCT h.ticker, h.date, h.sentiment, h.count, h.weight_sum
+    FROM daily_history h ANTI JOIN daily_rows d USING (ticker, date)
+),
+item_text_rows AS (
+    SELECT 'post' AS item_kind, post_id AS item_id, username, created_utc, title || ' ' || selftext AS text FROM stored_posts
+    UNION ALL
+    SELECT 'comment', comment_id, username, created_utc, body FROM stored_comments
 )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.symbols import is_symbol_shape
 from tickerpulse.functions.symbols import normalize_symbol as normalized
-from tickerpulse.jobs.common import log, output_dir, table
+from tickerpulse.jobs.common import log, output_dir, persist, table
 from tickerpulse.operators import directory
 from tickerpulse.sources import directory as files
 
@@ -86,6 +86,12 @@ def symbol_universe(
     return directory.distinct_symbols(directory.valid_symbols(_parsed(spark, tables_dir), symbol_columns))
 
 
+def listed_symbols(spark: SparkSession, tables_dir: str, symbol_columns: Sequence[str] = DEFAULT_SYMBOL_COLUMNS) -> DataFrame:
+    """The symbol universe, written once.  Spark then knows its size before it
+    plans a join: a small one is broadcast, and mentions stay where they are."""
+    return persist(spark, symbol_universe(spark, tables_dir, symbol_columns), output_dir(spark, "listed"), "symbols")
+
+
 def distinct_symbols(
     spark: SparkSession, tables_dir: str, symbol_columns: Sequence[str] = DEFAULT_SYMBOL_COLUMNS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ the author dimension comes from the stored items alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -164,6 +164,20 @@ def merge_comments(
     return _collapse(rows, "comment_id", content, _COMMENT_COUNTERS, extra).select(columns)
 
 
+def merge_touched(
+    current: DataFrame | None, incoming: DataFrame, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """``merge`` applied to the stored rows that ``incoming`` observes again.
+
+    All other stored rows pass unchanged.  The new runs' keys are few beside
+    the table, so Spark can broadcast them and leave stored texts in place."""
+    if current is None:
+        return merge(None, incoming)
+    keys = incoming.select(key)
+    merged = merge(current.join(keys, key, "left_semi"), incoming)
+    return current.join(keys, key, "left_anti").unionByName(merged)
+
+
 def links(stored: DataFrame, key: str) -> DataFrame:
     """One row per stored item and linked symbol: ``(key, ticker)``."""
     return stored.select(key, F.explode("tickers").alias("ticker"))

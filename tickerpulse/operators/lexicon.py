@@ -316,3 +316,18 @@ def score_items(items: DataFrame, key_cols: list[str], text_col: str, lexicon: D
     if maps is not None:
         return score_with_maps(items, key_cols, text_col, maps)
     return score_texts_by_join(items, key_cols, text_col, lexicon)
+
+
+def unknown_words(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``word, items, mean_signed, lean``: lower-cased tokens of ``text`` that
+    the lexicon lacks, with the mean ``finbert_signed`` of the texts that have
+    them.  ``lean`` is that mean less the mean of all texts.
+
+    Each text sends a word once; counts and sums are combined map-side, so a
+    very common word is no hot key."""
+    overall = texts.agg(F.avg("finbert_signed")).first()[0]
+    words = texts.select(F.explode(F.array_distinct(F.transform(tokens(F.col("text")), F.lower))).alias("word"), "finbert_signed")
+    counted = words.groupBy("word").agg(F.count("*").alias("items"), F.avg("finbert_signed").alias("mean"))
+    return counted.join(lexicon.select(F.col("token").alias("word")), "word", "left_anti").select(
+        "word", "items", F.round("mean", 10).alias("mean_signed"), F.round(F.col("mean") - F.lit(overall), 10).alias("lean")
+    )

@@ -79,6 +79,18 @@ def valence_classifier_factory(valences: dict[str, float], margin: float = 0.05)
     return factory
 
 
+def punctuation_classifier_factory(max_length: int) -> Classifier:
+    """A stand-in for a trained model that needs no vocabulary: texts with more
+    '!' than '?' are positive, those with fewer negative, all with confidence 1.
+    It reads whole texts, however long."""
+
+    def classify(texts: Sequence[str]) -> tuple[list[str], list[float]]:
+        leans = [text.count("!") - text.count("?") for text in texts]
+        return ["positive" if n > 0 else "negative" if n < 0 else "neutral" for n in leans], [1.0] * len(leans)
+
+    return classify
+
+
 def with_model_columns(items: DataFrame, text_col: str, factory: ClassifierFactory | None) -> DataFrame:
     """``items`` plus ``finbert_label, finbert_conf, finbert_signed``: the
     model's scores, or NULLs of their types when ``factory`` is None."""

@@ -14,7 +14,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.sentiment import effective_sentiment, vote_weight
@@ -102,15 +104,19 @@ def _measures():
     ]
 
 
-def daily_rollup(mentions_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``keys, sentiment, count, weight_sum`` (default keys ticker, date)."""
+def daily_rollup(
+    mentions_df: DataFrame, keys: list[str] | None = None, extra: Sequence[tuple[str, Column]] = ()
+) -> DataFrame:
+    """``keys, sentiment, count, weight_sum`` (default keys ticker, date), and
+    any ``extra`` named aggregates."""
     keys = keys or ["ticker", "date"]
     agg = mentions_df.groupBy(*keys).agg(
         F.sum(weighted_product(F.col("s"), F.col("w"))).alias("sw"),
         F.count(F.lit(1)).alias("count"),
         F.sum("w").alias("weight_sum"),
+        *[value.alias(name) for name, value in extra],
     )
-    return agg.select(*keys, *_measures())
+    return agg.select(*keys, *_measures(), *[name for name, _ in extra])
 
 
 def community_daily(
@@ -185,6 +191,47 @@ def top_tickers(daily_mentions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def drivers(mentions_df: DataFrame) -> DataFrame:
+    """Mentions (with their other columns) and how much each contributed to the
+    sentiment of its ticker and day: ``rank`` and ``contribution``.  Days whose
+    weights sum to 0 have no sentiment to explain."""
+    day = Window.partitionBy("ticker", "date")
+    product = F.col("s") * F.col("w")
+    order = day.orderBy(F.abs(F.round(product, 10)).desc(), "item_kind", "item_id")
+    return (
+        mentions_df.withColumn("total", F.sum("w").over(day))
+        .where("total <> 0")
+        .withColumn("rank", F.row_number().over(order).cast("long"))
+        .withColumn("contribution", F.round(product / F.col("total"), 10))
+        .drop("total")
+    )
+
+
+def post_reception(stored_posts: DataFrame, stored_comments: DataFrame, post_scores: DataFrame, comment_scores: DataFrame) -> DataFrame:
+    """``post_id, post_sentiment, comments, commenters, comment_sentiment`` of
+    every stored post.
+
+    Comments are summed per post and author before they are counted per post,
+    so a thread with a large share of all comments is combined map-side."""
+    scored = effective(stored_comments, comment_scores, "comment").select(F.col("item_id").alias("comment_id"), "s", "w")
+    per_author = (
+        stored_comments.select("comment_id", "post_id", "username").join(scored, "comment_id", "left")
+        .groupBy("post_id", "username")
+        .agg(F.count("*").alias("n"), F.sum(weighted_product(F.col("s"), F.col("w"))).alias("sw"), F.sum("w").alias("weight"))
+    )
+    discussion = per_author.groupBy("post_id").agg(
+        F.sum("n").alias("comments"), F.count("*").alias("commenters"), F.sum("sw").alias("sw"), F.sum("weight").alias("weight")
+    )
+    own = effective(stored_posts, post_scores, "post").select(F.col("item_id").alias("post_id"), F.col("s").alias("post_sentiment"))
+    mean = F.when(F.col("weight") != 0, F.round(F.col("sw").cast("double") / F.col("weight"), 10))
+    return stored_posts.select("post_id").join(own, "post_id", "left").join(discussion, "post_id", "left").select(
+        "post_id",
+        "post_sentiment",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("comments", "commenters")],
+        mean.alias("comment_sentiment"),
+    )
+
+
 # --- approximate reports -------------------------------------------------------
 
 #: log2 of the HLL sketch size: ~0.8% relative standard error; sketches of

@@ -5,6 +5,7 @@ from compare import write_tables
 
 from tickerpulse.jobs import symbols
 from tickerpulse.operators.directory import EmptyDirectoryError
+from tickerpulse.sources.directory import write_symbol_csv
 
 # Invented directory files: dirty rows of every kind the parser must handle.
 NASDAQ = """Symbol|Security Name|Test Issue|ETF|NextShares
@@ -58,6 +59,17 @@ def test_written_file_round_trip(spark, directories):
     assert lines == ["symbol", "AAPL", "BRK", "GME", "MSFT", "NA", "TSLA"]
 
 
+def test_written_file_replaces_an_earlier_one(spark, directories, tmp_path):
+    path = tmp_path / "symbols.csv"
+    path.write_text("an earlier, longer file\n" * 100)
+    (tmp_path / "other.txt").write_text("stays")
+    symbols.write_symbol_csv(spark, directories, path=str(path))
+    assert path.read_bytes() == b"symbol\r\nAAPL\r\nBRK\r\nGME\r\nMSFT\r\nNA\r\nTSLA\r\n"
+    assert write_symbol_csv(spark.createDataFrame([("B",), ("A",)], "symbol string"), str(path)) == 2
+    assert path.read_bytes() == b"symbol\r\nA\r\nB\r\n"
+    assert sorted(p.name for p in tmp_path.iterdir() if not p.name.startswith(".")) == ["dirs", "other.txt", "symbols.csv"]
+
+
 def test_normalization_keeps_space_before_cut(spark, directories):
     rows = {r["raw"]: r["normalized"] for r in symbols.normalize_symbol(spark, directories).collect()}
     assert rows["AB .W"] == "AB " and rows[" msft "] == "MSFT" and rows["ABR$D"] == "ABR$D" and rows[".A"] == ""

@@ -14,7 +14,7 @@ def daily_rows(spark):
     rng = random.Random(2)
     start = dt.date(2026, 1, 1)
     rows = [
-        (f"T{t}", start + dt.timedelta(days=d), round(max(-1, min(1, rng.gauss(0.1, 0.4))), 3), 1, 1)
+        (f"T{t}", start + dt.timedelta(days=d), round(max(-1.0, min(1.0, rng.gauss(0.1, 0.4))), 3), 1, 1)
         for t in range(12)
         for d in range(60)
         if rng.random() < 0.6 or d == 59

@@ -31,7 +31,6 @@ from tickerpulse.operators.model import (
     ClassifierFactory,
     model_scores,
     punctuation_classifier_factory,
-    valence_classifier_factory,
 )
 from tickerpulse.plans.refresh import backfill_model_scores as backfill
 from tickerpulse.plans.refresh import daily_table, score_and_merge
@@ -213,31 +212,23 @@ def signed_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _default_model(spark: SparkSession, tables_dir: str) -> ClassifierFactory:
-    maps = lex.load_lexicon(table(spark, tables_dir, "lexicon"))
-    if maps is None:
-        raise ValueError("the lexicon is too large for the baseline classifier; pass a model factory")
-    return valence_classifier_factory(maps.valences)
-
-
-def model_sentiment(spark: SparkSession, tables_dir: str, model: ClassifierFactory | None = None) -> DataFrame:
+def model_sentiment(
+    spark: SparkSession, tables_dir: str, model: ClassifierFactory = punctuation_classifier_factory
+) -> DataFrame:
     """``item_kind, item_id, label, conf, signed`` from the model for every
-    unscored stored item.  Without a model factory the baseline valence
-    classifier stands in."""
-    factory = model or _default_model(spark, tables_dir)
+    unscored stored item.  A simple stand-in serves as the model by default."""
     texts = item_text(spark, tables_dir).join(select_unscored(spark, tables_dir), ["item_kind", "item_id"], "left_semi")
-    return texts.select("item_kind", "item_id", model_scores(F.col("text"), factory).alias("m")).select(
+    return texts.select("item_kind", "item_id", model_scores(F.col("text"), model).alias("m")).select(
         "item_kind", "item_id", "m.label", "m.conf", "m.signed"
     )
 
 
 def score_items_with_model(
-    spark: SparkSession, tables_dir: str, as_of=None, model: ClassifierFactory | None = None
+    spark: SparkSession, tables_dir: str, as_of=None, model: ClassifierFactory = punctuation_classifier_factory
 ) -> DataFrame:
     """Score unscored posts and comments with the lexicon and the model;
     write both next sentiment tables and return the new rows with their
     ``item_kind``."""
-    factory = model or _default_model(spark, tables_dir)
     posts, comments = raw_feed(spark, tables_dir)
     clock = run_time(as_of, posts, comments)
     result = stored(spark, tables_dir)
@@ -246,7 +237,7 @@ def score_items_with_model(
     for name in ("posts", "comments"):
         score_and_merge(
             spark, _stored_table(result, name), _scores_of(spark, tables_dir, name), lexicon, name, clock, folder,
-            model=factory,
+            model=model,
         )
     new_posts = spark.read.parquet(f"{folder}/new_posts")
     new_comments = spark.read.parquet(f"{folder}/new_comments")

@@ -103,23 +103,22 @@ def sort_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.rank_symbols(symbol_universe(spark, tables_dir))
 
 
-def _write_universe(spark, tables_dir, symbol_columns, out_dir) -> str:
-    universe = symbol_universe(spark, tables_dir, symbol_columns)
-    folder = files.write_symbol_csv(universe, out_dir or output_dir(spark, "symbols"))
-    log.info("wrote the symbol universe to %s", folder)
-    return folder
+def _write_universe(spark, tables_dir, symbol_columns, path) -> str:
+    path = path or f"{output_dir(spark, 'symbols')}/symbols.csv"
+    written = files.write_symbol_csv(symbol_universe(spark, tables_dir, symbol_columns), path)
+    log.info("symbols written to %s: %d", path, written)
+    return path
 
 
 def build_symbol_universe(
     spark: SparkSession,
     tables_dir: str,
     symbol_columns: Sequence[str] = DEFAULT_SYMBOL_COLUMNS,
-    out_dir: str | None = None,
+    path: str | None = None,
 ) -> DataFrame:
-    """Write the sorted symbol file (a new version below ``out_dir``) and
+    """Write the sorted symbol file to ``path``, replacing an earlier one, and
     return the symbols in code-point order."""
-    folder = _write_universe(spark, tables_dir, symbol_columns, out_dir)
-    lines = files.read_symbol_csv_lines(spark, folder)
+    lines = write_symbol_csv(spark, tables_dir, symbol_columns, path)
     return lines.where(F.col("line_no") > 1).orderBy("line_no").select(F.col("line").alias("symbol"))
 
 
@@ -127,8 +126,7 @@ def write_symbol_csv(
     spark: SparkSession,
     tables_dir: str,
     symbol_columns: Sequence[str] = DEFAULT_SYMBOL_COLUMNS,
-    out_dir: str | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """``line_no, line``: the lines of the written symbol file."""
-    folder = _write_universe(spark, tables_dir, symbol_columns, out_dir)
-    return files.read_symbol_csv_lines(spark, folder)
+    return files.read_symbol_csv_lines(spark, _write_universe(spark, tables_dir, symbol_columns, path))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.symbols import is_symbol_shape, normalize_symbol
@@ -139,10 +139,14 @@ def rank_symbols(symbols: DataFrame) -> DataFrame:
     """``symbol, rank``: 1-based position in code-point order.
 
     Spark's string order is UTF-8 byte order, which is code-point order.
-    The rank comes from a distributed sort plus per-partition offsets, so no
-    single task holds the whole list.
-    """
-    ordered = symbols.select("symbol").orderBy("symbol")
-    spark = symbols.sparkSession
-    indexed = ordered.rdd.map(lambda r: r[0]).zipWithIndex().map(lambda p: (p[0], p[1] + 1))
-    return spark.createDataFrame(indexed, "symbol string, rank long")
+    Symbols are ranked within their first two characters, and each of these
+    groups starts after the symbols of the groups before it.  Only the groups'
+    sizes meet in one task."""
+    start = F.substring("symbol", 1, 2).alias("start")
+    rows = symbols.select("symbol", start)
+    before = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("start").count().select("start", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("start").orderBy("symbol"))
+    return rows.withColumn("within", within).join(offsets, "start").select(
+        "symbol", (F.col("offset") + F.col("within")).cast("long").alias("rank")
+    )

@@ -10,7 +10,6 @@ Arrow batches.  The signed score is then computed on the JVM side
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -48,37 +47,6 @@ def model_scores(text: Column, factory: ClassifierFactory, max_length: int = MAX
     return F.struct(label.alias("label"), conf.alias("conf"), signed_sentiment(label, conf).alias("signed"))
 
 
-def valence_classifier_factory(valences: dict[str, float], margin: float = 0.05) -> ClassifierFactory:
-    """A small baseline classifier for when no trained model is at hand.
-
-    It reads the first ``max_length`` white-space tokens, sums their
-    lower-cased lexicon valences and calls the text positive above
-    ``margin``, negative below ``-margin`` and neutral otherwise; the
-    confidence is a logistic function of the sum's distance from the
-    nearest other class.  Swap in a trained model's factory for real use.
-    """
-
-    def factory(max_length: int) -> Classifier:
-        def classify(texts: Sequence[str]):
-            labels, confs = [], []
-            for text in texts:
-                total = 0.0
-                for token in text.split()[:max_length]:
-                    total += valences.get(token.strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~").lower(), 0.0)
-                if total > margin:
-                    labels.append("positive")
-                elif total < -margin:
-                    labels.append("negative")
-                else:
-                    labels.append("neutral")
-                confs.append(round(1.0 / (1.0 + math.exp(-abs(total))), 6))
-            return labels, confs
-
-        return classify
-
-    return factory
-
-
 def punctuation_classifier_factory(max_length: int) -> Classifier:
     """A stand-in for a trained model that needs no vocabulary: texts with more
     '!' than '?' are positive, those with fewer negative, all with confidence 1.

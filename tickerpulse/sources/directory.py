@@ -9,12 +9,13 @@ ends.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse import storage
+
 CSV_HEADER = "symbol"
 CSV_LINE_END = "\r\n"
 
@@ -45,20 +46,19 @@ def read_directory_files(spark: SparkSession, files: dict[str, str]) -> DataFram
     )
 
 
-def write_symbol_csv(symbols: DataFrame, out_dir: str) -> str:
-    """Write the sorted one-column CSV and return the folder written.
+def write_symbol_csv(symbols: DataFrame, path: str) -> int:
+    """Write the sorted one-column CSV as the single file ``path``, replacing
+    an earlier one entirely, and return how many symbols it has.
 
-    Each call writes a new version folder ``<out_dir>/symbols-<stamp>``; the
-    newest version replaces earlier ones for readers (see
-    :func:`latest_symbol_csv`) and nothing is deleted.  The file is one
-    part (the universe of listed symbols is small reference data), lines
-    are unquoted (symbols are letters only) and end in CR LF.
-    """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    target = f"{out_dir.rstrip('/')}/symbols-{stamp}-{uuid.uuid4().hex[:8]}"
+    The new file is complete before it takes the earlier one's place, so
+    readers see one or the other.  Lines are unquoted (symbols are letters
+    only) and end in CR LF.  The universe of listed symbols is small
+    reference data, so one task can write it."""
     spark = symbols.sparkSession
+    written = Observation()
     header = spark.createDataFrame([(0, CSV_HEADER)], "_part int, value string")
-    body = symbols.select(F.lit(1).alias("_part"), F.col("symbol").alias("value"))
+    body = symbols.observe(written, F.count(F.lit(1)).alias("symbols")).select(F.lit(1).alias("_part"), F.col("symbol").alias("value"))
+    parts = f"{path}.{uuid.uuid4().hex}"
     (
         header.unionByName(body)
         .repartition(1)
@@ -66,26 +66,15 @@ def write_symbol_csv(symbols: DataFrame, out_dir: str) -> str:
         .select("value")
         .write.mode("errorifexists")
         .option("lineSep", CSV_LINE_END)
-        .text(target)
+        .text(parts)
     )
-    return target
-
-
-def latest_symbol_csv(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest version folder written by :func:`write_symbol_csv`."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("symbols-"))
-    return f"{out_dir.rstrip('/')}/{versions[-1]}" if versions else None
+    storage.move_part_file(spark, parts, path)
+    return int(written.get.get("symbols", 0))
 
 
-def read_symbol_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_symbol_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of a written symbol file, line ends removed."""
-    raw = spark.read.text(folder, wholetext=True)
+    raw = spark.read.text(path, wholetext=True)
     parts = raw.select(F.posexplode(F.split(F.col("value"), CSV_LINE_END, -1)).alias("pos", "line"))
     return parts.where(~((F.col("line") == "") & (F.col("pos") > 0))).select(
         (F.col("pos") + 1).cast("long").alias("line_no"), "line"

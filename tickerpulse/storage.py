@@ -58,3 +58,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
+def move_part_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Put the only part file of ``folder``, which this run wrote, in the place
+    of ``path`` in one step, and drop what is left of the folder."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    fs = source.getFileSystem(conf)
+    part = next(s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-"))
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(source.toUri(), conf).rename(part, fs.makeQualified(target), overwrite)
+    fs.delete(source, True)

@@ -7,6 +7,10 @@ enough for each item to keep its full length.  Every passage of every document
 is compared with all benchmark items by cosine there.  A candidate counts as a leak when
 the longest common subsequence of words covers most of the item, and also
 covers its end, which holds the answer.
+
+Long items are compared piece by piece, since a passage holds only part of them; any
+piece makes the whole item a candidate.  A few words have no direction of their own, so
+short items are looked up word for word.
 """
 
 from __future__ import annotations
@@ -27,6 +31,12 @@ TERMS = 1 << 16
 RANK = 200
 PASSAGE_WORDS = 32
 STRIDE = 16
+#: Longest piece of an item that one passage is still near enough to.
+PIECE_WORDS = 128
+#: Items with fewer words must occur word for word.
+SHORT_WORDS = 8
+#: Items with fewer words are no more than common phrases, and are not looked for.
+LEAST_WORDS = 3
 #: Cosine from which a passage is a candidate; a 15-word item inside a passage reaches about 0.6.
 LEAST_COSINE = 0.4
 #: Shares of the item's words, and of its last words, that the common subsequence must cover.
@@ -91,17 +101,15 @@ def latent_spaces(items: DataFrame, weights: np.ndarray, spaces: int, rank: int)
             bases, weights = shared.value
             for batch in batches:
                 space_of = batch["space"].to_numpy()
-                for first, words, rows in word_hashes(batch["text"]):
-                    passages = np.split(words, rows[1:-1])
-                    here = space_of[first : first + len(passages)]
-                    for space in np.unique(here):
-                        used, basis = bases[space]
-                        terms, matrix = passage_matrix([passages[i] for i in np.flatnonzero(here == space)], weights)
-                        product = matrix.T @ (matrix @ basis[np.searchsorted(used, terms)])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(terms), space)), pa.array(terms), pa.array([row.tobytes() for row in product], pa.binary())],
-                            ["space", "term", "sums"],
-                        )
+                passages = [np.frombuffer(words, np.uint64) for words in batch["words"].to_pylist()]
+                for space in np.unique(space_of):
+                    used, basis = bases[space]
+                    terms, matrix = passage_matrix([passages[i] for i in np.flatnonzero(space_of == space)], weights)
+                    product = matrix.T @ (matrix @ basis[np.searchsorted(used, terms)])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(terms), space)), pa.array(terms), pa.array([row.tobytes() for row in product], pa.binary())],
+                        ["space", "term", "sums"],
+                    )
 
         # The sums have at most one row per space, term and slice of the benchmark, which few tasks read.
         table = items.coalesce(4).mapInArrow(multiply, "space long, term long, sums binary").toArrow()
@@ -130,9 +138,9 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 @dataclass(frozen=True)
 class Space:
-    """A latent space with its items, which are numbered from ``first``."""
+    """A latent space with pieces of items; ``owners`` has the item of each."""
 
-    first: int
+    owners: np.ndarray
     place: np.ndarray  # term -> row of basis, or -1
     basis: np.ndarray
     items: np.ndarray
@@ -146,6 +154,8 @@ class Index:
     spaces: list[Space]
     item_ids: list
     item_words: list[list[int]]
+    #: By length, the short items that have each hash.
+    short: dict[int, dict[int, list[int]]]
 
     def candidates(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, first word, item, cosine) of every passage that is near an item."""
@@ -173,13 +183,24 @@ class Index:
                 latent = np.einsum("pw,pwr->pr", gains, space.basis[at[spread]])
                 cosine = latent @ space.items.T / np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
                 for p, item in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-                    yield int(row[some[p]]), int(start[some[p]]), space.first + int(item), float(cosine[p, item])
+                    yield int(row[some[p]]), int(start[some[p]]), int(space.owners[item]), float(cosine[p, item])
+
+    def word_for_word(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(row, item) of every short item that occurs as it is."""
+        for size, items in self.short.items():
+            found = RangeHash(words).windows(size)
+            for at in np.flatnonzero(np.isin(found, np.array(list(items), np.uint64))).tolist():
+                row = int(np.searchsorted(rows, at, "right")) - 1
+                if at + size <= rows[row + 1]:
+                    yield from ((row, item) for item in items[int(found[at])])
 
     def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """(row, item, cosine, common share) for every leaked item of every row, best passage first."""
         for first, words, rows in word_hashes(column):
-            best: dict[tuple[int, int], tuple[float, float]] = {}
+            best = {key: (1.0, 1.0) for key in self.word_for_word(words, rows)}
             for row, start, item, cosine in self.candidates(words, rows):
+                if best.get((row, item), (0.0,))[0] == 1:
+                    continue
                 wanted = self.item_words[item]
                 region = words[max(rows[row], start - len(wanted)) : min(rows[row + 1], start + PASSAGE_WORDS + len(wanted))].tolist()
                 # No common subsequence is longer than the number of the item's words that occur here at all.
@@ -198,27 +219,34 @@ def build_index(docs: DataFrame, benchmark: DataFrame) -> Index:
     weights = term_weights(docs)
     table = benchmark.select("item_id", "text").toArrow()
     words = [w for _, hashes, rows in word_hashes(table["text"].combine_chunks()) for w in np.split(hashes, rows[1:-1])] if len(table) else []
-    kept = [i for i, w in enumerate(words) if len(w)]
-    if not kept:
-        return Index(weights, [], [], [])
-    table, words = table.take(pa.array(kept)), [words[i] for i in kept]
-    groups = np.array_split(np.arange(len(words)), -(-len(words) // RANK))
-    space_of = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-    items = docs.sparkSession.createDataFrame(pa.table({"space": space_of, "text": table["text"]}))
+    short: dict[int, dict[int, list[int]]] = {}
+    pieces, owners = [], []
+    for item, found in enumerate(words):
+        if LEAST_WORDS <= len(found) < SHORT_WORDS:
+            (key,) = RangeHash(found).windows(len(found)).tolist()
+            short.setdefault(len(found), {}).setdefault(key, []).append(item)
+        elif len(found) >= SHORT_WORDS:
+            parts = np.array_split(found, -(-len(found) // PIECE_WORDS))
+            pieces += parts
+            owners += [item] * len(parts)
     spaces = []
-    for group, (used, basis) in zip(groups, latent_spaces(items, weights, len(groups), len(groups[0])), strict=True):
-        place = np.full(TERMS, -1, np.int32)
-        place[used] = np.arange(len(used))
-        terms, matrix = passage_matrix([words[i] for i in group], weights)
-        spaces.append(Space(int(group[0]), place, basis, matrix @ basis[place[terms]]))
-    return Index(weights, spaces, table["item_id"].to_pylist(), [w.tolist() for w in words])
+    if pieces:
+        groups = np.array_split(np.arange(len(pieces)), -(-len(pieces) // RANK))
+        rows = [(number, pieces[i].tobytes()) for number, group in enumerate(groups) for i in group]
+        items = docs.sparkSession.createDataFrame(rows, "space long, words binary")
+        for group, (used, basis) in zip(groups, latent_spaces(items, weights, len(groups), len(groups[0])), strict=True):
+            place = np.full(TERMS, -1, np.int32)
+            place[used] = np.arange(len(used))
+            terms, matrix = passage_matrix([pieces[i] for i in group], weights)
+            spaces.append(Space(np.array(owners)[group], place, basis, matrix @ basis[place[terms]]))
+    return Index(weights, spaces, table["item_id"].to_pylist(), [w.tolist() for w in words], short)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, cosine, common`` for every benchmark item found in a document.
 
     Clean documents have no row.  Null, empty and wordless texts match
-    nothing; repeated rows are reported for each row; other columns are
+    nothing, nor do items of one or two words; repeated rows are reported for each row; other columns are
     ignored.  The benchmark is broadcast, so it must fit in memory."""
     shared = docs.sparkSession.sparkContext.broadcast(build_index(docs, benchmark))
 

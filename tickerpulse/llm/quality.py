@@ -19,7 +19,8 @@ SPACES = r"[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
-#: Very frequent short words of English, German, French and Spanish prose.
+#: Very frequent short words of prose in these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is that for on are this with by at it be was an or from "
     "der die und das den von zu mit im auf für ist ein eine nicht dem des als sich "
@@ -56,7 +57,7 @@ RULES = (
     Rule("repeated_windows", lambda m: 100 * m["n_repeat_words"] - 30 * m["n_words"], most=0, base=True),
     Rule("word_length", lambda m: ratio(m["word_chars"], m["n_words"]), least=2, most=15),
     Rule("symbols", lambda m: ratio(m["n_symbols"], m["n_words"]), most=0.5),
-    Rule("stop_words", lambda m: ratio(m["n_stop_words"], m["n_words"]), least=0.01),
+    Rule("stop_words", lambda m: ratio(m["n_stop_words"], F.when(m["has_stop_words"], m["n_words"])), least=0.01),
     Rule("repeated_lines", lambda m: ratio(m["n_dup_lines"], m["n_lines"]), most=0.5),
 )
 
@@ -107,8 +108,10 @@ def repeated_window_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     return F.when(F.size(words) < size + 1, 0).otherwise(bound(hashes(words, 1), count))
 
 
-def measures(text: Column) -> Column:
-    """A struct with every measure of a whole text (null counts as empty)."""
+def measures(text: Column, language: Column) -> Column:
+    """A struct with every measure of a whole text (null counts as empty).
+
+    ``has_stop_words`` says whether the list of stop words covers its language."""
     text = F.coalesce(text, F.lit(""))
 
     def of(words: Column, lines: Column) -> Column:
@@ -120,6 +123,7 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(False)).alias("has_stop_words"),
         )
 
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
@@ -136,7 +140,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, into: str = "quality")
 
     A null or empty text has no words and fails; a column named like
     ``into`` is replaced; rows are judged one by one, so repeated rows are too.
+    Stop words count only where a column ``lang`` names a language that the
+    list covers; texts in other or unknown languages may have none.
     """
+    language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
 
     def verdicts(m: Column) -> Column:
         failed = F.array_compact(F.array(*[F.when(r.failed(m), F.lit(r.name)) for r in rules]))
@@ -148,12 +155,12 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, into: str = "quality")
             (F.size(names) == 0).alias("kept"),
         ))
 
-    return docs.withColumn(into, bound(measures(F.col("text")), verdicts))
+    return docs.withColumn(into, bound(measures(F.col("text"), language), verdicts))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures and the verdict of every document."""
-    return judge(documents(spark, tables_dir, "doc_id", "text")).select(
+    return judge(documents(spark, tables_dir, "doc_id", "text", "lang")).select(
         "doc_id",
         *[f"quality.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                          "base_failed", "kept", "failed", "n_stop_words", "n_lines")],

@@ -95,12 +95,21 @@ def blob_of(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
+def may_hold(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """Whether any rule's pattern occurs in a text.  Null texts hold none."""
+    found = F.lit(False)
+    for rule in rules:
+        found = found | F.coalesce(text.rlike(rule.pattern), F.lit(False))
+    return found
+
+
 def scan(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule] = RULES, path: str = "path", text: str = "text") -> DataFrame:
     """``path, blob, spans`` for every row of ``versions``.
 
     Null contents count as empty.  Repeated rows and equal contents are
-    scanned once and reported for each row; other columns are ignored."""
-    content = F.coalesce(F.col(text), F.lit(""))
+    scanned once and reported for each row; other columns are ignored.  Only
+    texts in which a pattern occurs are moved to remove equal ones."""
+    content = F.when(may_hold(F.col(text), rules), F.col(text))
     addressed = versions.select(F.col(path).alias("path"), blob_of(F.col(text)).alias("blob"), content.alias("text"))
     keys = F.array(*[F.lit(r.key) for r in rules])
     blobs = addressed.groupBy("blob").agg(F.first("text").alias("text"))

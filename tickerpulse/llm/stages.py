@@ -17,22 +17,32 @@ from tickerpulse.session import new_state_dir
 PLACEHOLDER = "<secret>"
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as it takes to clash with no column."""
+    while name.lower() in (column.lower() for column in docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality.judge(docs, into="_verdict").where("_verdict.kept").drop("_verdict")
+    verdict = free_name(docs, "verdict")
+    return quality.judge(docs, into=verdict).where(F.col(f"{verdict}.kept")).drop(verdict)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group: of those with the smallest doc_id, the first.
 
     Ids may be missing or repeated, so each row is written with a key of its own."""
-    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), 3, 3)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"]
-    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
-    dropped = saved(keyed.select("_row").join(kept, "_row", "left_anti"), "dropped")
-    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = saved(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    rows = keyed.select(F.col(row).alias("key"), F.col("doc_id").alias("id"))
+    groups = simhash.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), 3, 3)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows, "key")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key"))["key"]
+    kept = groups.groupBy("component_id").agg(first.alias("key")).select("key")
+    dropped = saved(rows.select("key").join(kept, "key", "left_anti"), "dropped")
+    return keyed.join(dropped.withColumnRenamed("key", row), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +67,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, with secrets replaced by a placeholder and ``n_chars`` counted anew."""
     ledger = secrets.Ledger(spark, new_state_dir(spark, "secret-ledger"))
     found = secrets.scan(docs, ledger, path="doc_id").where(F.size("spans") > 0)
-    found = saved(found.groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_secrets")), "secrets")
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_secrets")))
+    blob, spans = free_name(docs, "blob"), free_name(docs, "secrets")
+    found = saved(found.groupBy(F.col("blob").alias(blob)).agg(F.first("spans").alias(spans)), "secrets")
     # Findings belong to a content, so they reach every row that holds it, whatever its id.
-    cleaned = docs.withColumn("_blob", secrets.blob_of(F.col("text"))).join(found, "_blob", "left").withColumn("text", text)
+    # Texts without any pattern stay where they are.
+    suspect = secrets.may_hold(F.col("text"))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col(spans)))
+    cleaned = docs.where(suspect).withColumn(blob, secrets.blob_of(F.col("text"))).join(found, blob, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return cleaned.select(docs.columns)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return docs.where(~suspect).unionByName(cleaned.select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

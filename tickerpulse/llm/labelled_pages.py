@@ -28,6 +28,14 @@ LAYOUTS = (
     "<nav><a>{w}</a></nav><article><h1>*{h}</h1><p>*{s}</p></article><footer>{s}</footer>",
     "<nav><ul><li>{w}</li><li>{w}</li></ul></nav><div role=alert>{m}</div><main><article><h2>*{h}</h2><p>*{m}</p><div class=advert><p>{m}</p></div>"
     "<p>*{m}</p><figure>*{s}</figure><div class=share><a>{w}</a></div></article><div id=comments><p>{l}</p></div></main><footer><p>{l}</p></footer>",
+    "<header class=site-header><h1>{w}</h1><nav><a>{w}</a></nav></header><article><header><h1>*{h}</h1><p>*{s}</p></header><p>*{m}</p><p>*{l}</p>"
+    "<footer><p>{w} {w}</p></footer></article><footer>{s}</footer>",
+    "<header><h1>{w}</h1></header><article><header><h1>*{h}</h1></header><p>*{m}</p><p>*{m}</p></article><footer>© {w}</footer>",
+    "<header><h1>{w}</h1></header><main><h1>*{h}</h1><p>*{l}</p></main><footer>{s}</footer>",
+    "<div class='layout sidebar-right'><div class=content><h1>*{h}</h1><p>*{l}</p><p>*{m}</p><p>*{s}</p></div>"
+    "<div class=sidebar><div class=text><p>{m}</p><p>{s}</p></div></div></div>",
+    "<div class='page banner-wrap'><main class=entry-content><h1>*{h}</h1><p>*{m}</p><p>*{s}</p><p>*{m}</p></main></div>"
+    "<div class='comment-list'><div class=comment-body><p>{l}</p></div><div class=comment-body><p>{s}</p></div></div>",
     "<form class=search><label>{w}</label></form><nav>{w}</nav><div class=promo>{s}</div><footer>{m}</footer>",
 )
 LENGTHS = {"w": (1, 2), "h": (3, 12), "s": (4, 12), "m": (15, 45), "l": (50, 160)}

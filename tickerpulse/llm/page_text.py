@@ -2,7 +2,7 @@
 
 A page is the sequence of its leaf blocks: text between block-level tags.
 Each block has features of its ancestors (tags, and words in their class, id
-and role) and of its text.  The model is trained on labelled pages and labels
+and role, the nearest such element apart from all) and of its text.  The model is trained on labelled pages and labels
 whole sequences with Viterbi, so that a short paragraph between long ones is
 kept and a long notice in a sidebar is not.
 """
@@ -30,9 +30,10 @@ HIDDEN = "script|style|noscript|template|svg|textarea|iframe"
 #: Start tags that end an open paragraph or item of the same name.
 REPEATING = frozenset("p li dt dd tr td th option".split())
 
+#: What a tag holds before its end.  A quote that nothing fitting closes is a slip, and ends with the tag.
+_WITHIN = r"""(?:[^>"']|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|["'])*"""
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{_WITHIN}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)({_WITHIN})(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -49,6 +50,10 @@ PARTS = {
     "reader": ("comment", "reply", "replies", "disqus", "discussion", "respond"),
     "form": ("form", "search", "login", "signup", "share", "social"),
 }
+#: Classes with these first or last words tell the state of a page ("has-sidebar", "menu-open"), not what an element is.
+STATES = frozenset("has with no without is js show hide open closed enabled disabled active fixed sticky visible hidden single".split())
+#: Elements whose classes describe the page as a whole.
+WHOLE = ("html", "body")
 _short = frozenset(("ad", "ads", "nav", "side", "form", "body", "main", "text", "post"))
 
 
@@ -57,12 +62,15 @@ class Block:
     text: str
     tags: frozenset[str]
     parts: frozenset[str]
+    nearest: frozenset[str]
     linked: float
 
 
 def parts_of(attributes: str) -> frozenset[str]:
     """The page parts that an element's class, id and role name."""
-    words = [w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())]
+    names = [n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    split = [[w for w in re.split(r"[^a-z]+", name) if w] for name in names]
+    words = [w for found in split if found and not STATES & {found[0], found[-1]} for w in found]
     return frozenset(
         part for part, stems in PARTS.items() for w in words for stem in stems
         if w == stem or (stem not in _short and w.startswith(stem))
@@ -81,7 +89,8 @@ def blocks(html: str) -> list[Block]:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
             parts = frozenset().union(*(p for _, p in stack))
-            found.append(Block(joined, frozenset(t for t, _ in stack), parts, min(1.0, linked / len(joined))))
+            nearest = next((p for _, p in reversed(stack) if p), frozenset())
+            found.append(Block(joined, frozenset(t for t, _ in stack), parts, nearest, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
 
@@ -113,7 +122,7 @@ def blocks(html: str) -> list[Block]:
         if stack and (names[-1] == "p" or names[-1] == name and name in REPEATING):
             stack.pop()
         if name not in VOID:
-            stack.append((name, parts_of(token[4] or "")))
+            stack.append((name, frozenset() if name in WHOLE else parts_of(token[4] or "")))
     add(html[at:])
     flush()
     return found
@@ -125,7 +134,8 @@ def features(page: list[Block]) -> np.ndarray:
     for b in page:
         n = len(b.text)
         rows.append(
-            [1, *(t in b.tags for t in ANCESTOR_TAGS), *(p in b.parts for p in PARTS), n < 25, n < 80, n >= 80, n >= 250,
+            [1, *(t in b.tags for t in ANCESTOR_TAGS), *(p in b.parts for p in PARTS), *(p in b.nearest for p in PARTS),
+             "header" in b.tags and bool(b.tags & {"article", "main"}), n < 25, n < 80, n >= 80, n >= 250,
              b.linked > 0.5, b.text[-1] in ".!?…\"'”»)", "©" in b.text, any(c in b.text for c in ",.;"), "li" in b.tags and b.linked > 0.5]
         )
     return np.array(rows, np.float64)

@@ -25,8 +25,8 @@ def dedupe(raw: DataFrame) -> DataFrame:
     """One row per ``(batch_id, seq)``.
 
     Rows equal in ``(batch_id, seq)`` are copies of one landed row, so this
-    equals a full-row distinct while shuffling only the two key columns'
-    hash, and keeps every distinct observation of a repeated id.
+    equals a full-row distinct while comparing only two columns, and keeps
+    every distinct observation of a repeated id.
     """
     return raw.dropDuplicates(["batch_id", "seq"])
 

@@ -1,8 +1,8 @@
 """Language identification with multinomial naive Bayes over hashed character
 n-grams.
 
-Each text is the bag of its byte n-grams (one to three bytes of lower-cased
-UTF-8), hashed into a fixed number of buckets.  Training sums the buckets per
+Each text is the bag of the n-grams (one to three characters) of its lower-cased
+form, hashed into a fixed number of buckets.  Training sums the buckets per
 language; scoring looks up the broadcast matrix of log probabilities for all
 n-grams of a batch at once and adds them per text.
 """
@@ -18,33 +18,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.store import documents
-from tickerpulse.llm.text import slices, utf8
+from tickerpulse.llm.text import utf8
 
 BUCKETS = 1 << 16
-ORDERS = (1, 2, 3)
+LONGEST = 3
 SMOOTHING = 0.5
-#: Training rows that are read, on average, at most; a hash of the id decides which.
-TRAINING_TEXTS = 20_000
+#: A language with over twice as many labelled texts is thinned to about this many; a hash of the id decides which.
+TEXTS_PER_LANGUAGE = 5_000
 UNKNOWN = "und"
 #: Bytes of text whose n-grams are looked up at a time.
 _BYTES_AT_ONCE = 1 << 19
 
-_lower = np.arange(256, dtype=np.uint32)
-_lower[65:91] += 32
 
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every UTF-8 character that begins in ``data``, and its bytes as one number."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    size = np.diff(np.append(first, len(data)))
+    code = data[first].astype(np.uint32)
+    for more in (1, 2, 3):
+        longer = np.flatnonzero(size > more)
+        code[longer] = code[longer] << np.uint32(8) | data[first[longer] + more]
+    return first, code
 
-def ngram_buckets(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the bucket of the n-gram at each byte and whether it
-    lies within its row; ``ends`` is the end of the row that holds each byte."""
-    low, at = _lower[data], np.arange(len(data))
-    code = np.zeros(len(data), np.uint32)
-    for order in range(1, max(ORDERS) + 1):
-        following = np.zeros(len(data), np.uint32)
-        following[: len(data) - order + 1] = low[order - 1 :]
-        code = code * np.uint32(257) + following + np.uint32(1)
-        if order in ORDERS:
-            hashed = (code * np.uint32(2654435761)) >> np.uint32(16)
-            yield hashed % np.uint32(BUCKETS), at + order <= ends
+
+def ngram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the bucket of every n-gram, one length at a time.  Rows ascend.
+
+    The column is read in pieces of equal size, whatever the length of its
+    texts.  An n-gram belongs to the piece in which it begins."""
+    data, offsets = utf8(column)
+    for start in range(0, len(data), _BYTES_AT_ONCE):
+        piece = data[start : start + _BYTES_AT_ONCE + 4 * LONGEST]
+        first, characters = _characters(piece)
+        own = np.searchsorted(first, _BYTES_AT_ONCE)
+        low = np.searchsorted(offsets, start, "right") - 1
+        high = np.searchsorted(offsets, start + len(piece))
+        row = np.repeat(np.arange(low, high), np.diff(np.searchsorted(first, offsets[low : high + 1] - start)))
+        code = np.zeros(len(characters), np.uint32)
+        for length in range(1, LONGEST + 1):
+            code = (code[: len(characters) - length + 1] + characters[length - 1 :] + np.uint32(1)) * np.uint32(2654435761)
+            within = np.flatnonzero(row[: len(code)][:own] == row[length - 1 :][:own])
+            yield row[within], code[within] >> np.uint32(16)
 
 
 @dataclass(frozen=True)
@@ -56,43 +70,33 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The most likely language number of each text and its posterior probability."""
-        data, offsets = utf8(column)
         totals = np.tile(self.prior.astype(np.float64), (len(column), 1))
-        table = np.vstack([self.weights, np.zeros((1, len(self.languages)), np.float32)])
-        for first, last in slices(offsets, _BYTES_AT_ONCE):
-            # A text longer than that is added up piece by piece, with the bytes that its last n-grams need.
-            for start in range(int(offsets[first]), max(int(offsets[last]), int(offsets[first]) + 1), _BYTES_AT_ONCE * 2):
-                stop = min(int(offsets[last]), start + _BYTES_AT_ONCE * 2)
-                if stop == start:
-                    continue
-                piece = data[start : min(stop + max(ORDERS) - 1, int(offsets[last]))]
-                rows = np.searchsorted(offsets[first : last + 1], np.arange(start, start + len(piece)), "right") - 1
-                ends = offsets[first + rows + 1] - start
-                present, where = np.unique(rows[: stop - start], return_index=True)
-                for buckets, within in ngram_buckets(piece, ends):
-                    values = table[np.where(within, buckets, BUCKETS)[: stop - start]]
-                    totals[first + present] += np.add.reduceat(values, where, axis=0, dtype=np.float64)
+        for row, bucket in ngram_buckets(column):
+            begin = np.flatnonzero(np.diff(row, prepend=-1))
+            if len(begin):
+                totals[row[begin]] += np.add.reduceat(self.weights[bucket], begin, axis=0, dtype=np.float64)
         best = totals.argmax(axis=1) if len(totals) else np.zeros(0, int)
         odds = np.exp(totals - totals.max(axis=1, keepdims=True)) if len(totals) else totals
         return best, 1 / odds.sum(axis=1) if len(totals) else np.zeros(0)
 
 
 def count_ngrams(column: pa.Array) -> np.ndarray:
-    data, offsets = utf8(column)
     counts = np.zeros(BUCKETS, np.int64)
-    for first, last in slices(offsets, _BYTES_AT_ONCE):
-        piece = data[offsets[first] : offsets[last]]
-        ends = np.repeat(offsets[first + 1 : last + 1], np.diff(offsets[first : last + 1])) - offsets[first]
-        for buckets, within in ngram_buckets(piece, ends):
-            counts += np.bincount(buckets[within], minlength=BUCKETS)
+    for _, bucket in ngram_buckets(column):
+        counts += np.bincount(bucket, minlength=BUCKETS)
     return counts
 
 
-def fit(docs: DataFrame, usable: Column, most: int = TRAINING_TEXTS) -> LanguageModel:
-    """Train on the rows with text and language that ``usable`` admits, thinned to about ``most``."""
-    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    step = max(1, labelled.count() // most)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("lang", "text")
+def fit(docs: DataFrame, usable: Column, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Train on the rows with text and language that ``usable`` admits.
+
+    Languages with over twice ``most`` rows are thinned to about ``most``; rarer ones are read whole."""
+    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", "lang", F.lower("text").alias("text")
+    )
+    # One row per language, as the model has one column for each.
+    sizes = labelled.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count("*") / most)).alias("step"))
+    sample = labelled.join(F.broadcast(sizes), "lang").where("pmod(xxhash64(doc_id), step) = 0").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -137,7 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), "text", lettered.alias("lettered")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"), lettered.alias("lettered")).mapInArrow(
         run, "doc_id long, lang_pred string, score double"
     )
 

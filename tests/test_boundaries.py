@@ -6,7 +6,6 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tickerpulse import storage
 from tickerpulse.functions.text import extract_tickers
 from tickerpulse.functions.time import epoch_to_timestamp
 from tickerpulse.jobs import common, ingest
@@ -41,17 +40,16 @@ def test_window_is_whole_days_across_a_clock_change(spark):
     assert seconds == 14 * 86400
 
 
-def test_a_commit_without_success_mark_is_applied_again(spark, small_dir):
+def test_a_run_stopped_inside_its_commit_is_applied_again(spark, small_dir):
     state = common.output_dir(spark, "test-unfinished")
     first = min(r[0] for r in common.raw_feed(spark, small_dir)[0].select("batch_id").distinct().collect())
     # What a stop inside the commit leaves behind: the folder, but no finished file.
-    unfinished = f"{state}/commits/run={first}"
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{unfinished}/_temporary")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/commits/_temporary")
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
     store = RunStore(spark, state)
     assert store.committed_runs() == []
-    store.apply_run(first, *common.raw_feed(spark, small_dir))
-    assert store.committed_runs() == [first] and storage.is_complete(spark, unfinished)
+    store.apply_runs([first], *common.raw_feed(spark, small_dir))
+    assert store.committed_runs() == [first]
     assert store.tables().posts.count() > 0
 
 

@@ -36,7 +36,7 @@ def test_resume_after_a_run_stopped_before_its_commit(spark, odd_dir):
     ingest_run_by_run(spark, posts, comments, state, stop_after=1)
     # A run that wrote part of its delta and stopped before committing.
     partial = merge_posts(None, post_observations(feed.kept_posts(posts.where(posts.batch_id == runs[1])))).limit(1)
-    storage.write_table(partial, f"{state}/deltas/run={runs[1]}/attempt=stopped/posts")
+    storage.write_table(partial, f"{state}/deltas/stopped/posts")
     store = RunStore(spark, state)
     assert store.committed_runs() == runs[:1]
     store = ingest_run_by_run(spark, posts, comments, state)
@@ -44,5 +44,19 @@ def test_resume_after_a_run_stopped_before_its_commit(spark, odd_dir):
     once = common.stored(spark, odd_dir).tables.posts.select(schemas.POSTS_COLUMNS)
     assert diff(spark_rows(store.tables().posts.select(schemas.POSTS_COLUMNS)), spark_rows(once)) is None
     # Applying a committed run again changes nothing.
-    store.apply_run(runs[0], posts, comments)
+    store.apply_runs(runs[:1], posts, comments)
     assert diff(spark_rows(store.tables().posts.select(schemas.POSTS_COLUMNS)), spark_rows(once)) is None
+
+
+def test_runs_applied_together_and_replaced_equal_one_ingest(spark, odd_dir):
+    posts, comments = common.raw_feed(spark, odd_dir)
+    runs = run_ids(posts, comments)
+    store = RunStore(spark, common.output_dir(spark, "test-together"))
+    # The last run arrives in two parts: first without half of its rows, then whole.
+    half = (posts.batch_id != runs[-1]) | (posts.seq % 2 == 0)
+    store.apply_runs(runs, posts.where(half), comments, version=0)
+    store.apply_runs(runs[-1:], posts, comments, version=1)
+    assert store.committed_runs() == runs
+    once = common.stored(spark, odd_dir).tables
+    assert diff(spark_rows(store.tables().posts), spark_rows(once.posts)) is None
+    assert diff(spark_rows(store.tables().comments), spark_rows(once.comments)) is None

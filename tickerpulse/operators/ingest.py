@@ -102,16 +102,19 @@ def comment_observations(kept_comments: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(rows: DataFrame, key: str, content: Sequence[str], counters: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    """Collapse stored-row-shaped rows to one per key (first content, latest
-    counters, union of tickers).
+def _collapse(
+    rows: DataFrame, key: str, content: Sequence[str], counters: Sequence[str], extra: Sequence[str], by_run: bool
+) -> DataFrame:
+    """Collapse stored-row-shaped rows to one per key, or per key and run
+    (first content, latest counters, union of tickers).
 
     ``min_by``/``max_by`` and the ticker union are partial aggregates, so a
     hot item observed in every run is combined map-side before the shuffle.
     """
     first_key = _key(F.col("first_batch_id"), F.col("first_seq"))
     last_key = _key(F.col("last_batch_id"), F.col("last_seq"))
-    agg = rows.groupBy(key).agg(
+    run = [F.col("first_batch_id").alias("_run")] if by_run else []
+    agg = rows.groupBy(key, *run).agg(
         F.min_by(F.struct(*content, *extra), first_key).alias("_first"),
         F.min(first_key).alias("_first_key"),
         F.max_by(F.struct(*counters), last_key).alias("_last"),
@@ -133,24 +136,25 @@ def _collapse(rows: DataFrame, key: str, content: Sequence[str], counters: Seque
 
 
 def merge_posts(
-    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None
+    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None, by_run: bool = False
 ) -> DataFrame:
     """Next stored posts from the current ones and new observations.
 
     ``content`` narrows the first-observation columns kept (default: all);
     the rollups keep only what they read, so item texts and audit JSON are
-    neither computed nor shuffled for them."""
+    neither computed nor shuffled for them.  ``by_run`` keeps one row per item
+    and run, so that a run can still be replaced."""
     full = content is None
     content = _POST_CONTENT if full else list(content)
     columns = STORED_POSTS_COLUMNS if full else ["post_id", *content, *_POST_COUNTERS, *_BOOKKEEPING]
     rows = observations.select(columns) if current is None else current.select(columns).unionByName(
         observations.select(columns)
     )
-    return _collapse(rows, "post_id", content, _POST_COUNTERS, []).select(columns)
+    return _collapse(rows, "post_id", content, _POST_COUNTERS, [], by_run).select(columns)
 
 
 def merge_comments(
-    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None
+    current: DataFrame | None, observations: DataFrame, content: Sequence[str] | None = None, by_run: bool = False
 ) -> DataFrame:
     """Next stored comments.  A later '[deleted]' body or missing author is
     a later observation and so changes nothing but the score."""
@@ -161,7 +165,7 @@ def merge_comments(
     rows = observations.select(columns) if current is None else current.select(columns).unionByName(
         observations.select(columns)
     )
-    return _collapse(rows, "comment_id", content, _COMMENT_COUNTERS, extra).select(columns)
+    return _collapse(rows, "comment_id", content, _COMMENT_COUNTERS, extra, by_run).select(columns)
 
 
 def merge_touched(

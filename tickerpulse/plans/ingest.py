@@ -4,9 +4,9 @@ Steps: validate (quarantine what cannot be stored) -> target listings ->
 first ``limit`` posts per run and listing -> comments of kept post rows ->
 keyed merges (first content, latest counters, growing links) -> dimensions.
 
-Run-by-run ingest keeps a log-structured store: each run's kept
-observations, already collapsed to one row per item, are written once as
-that run's delta and then committed with a marker.  The current tables are
+Run-by-run ingest keeps a log-structured store: the kept observations of
+one or more runs, already collapsed to one row per item and run, are written
+once as a delta and then committed.  The current tables are
 the merge of every committed delta; because the merge is associative and
 idempotent, that equals one ingest over all runs, whatever the order in
 which runs were applied, and a run applied twice changes nothing.  A run
@@ -135,82 +135,81 @@ def run_ids(raw_posts: DataFrame, raw_comments: DataFrame) -> list[int]:
 
 # --- the run store -------------------------------------------------------------
 
+_COMMIT = "run long, attempt string, version long"
+
 
 class RunStore:
-    """Per-run deltas of the ingest tables below ``root``.
+    """Deltas of the ingest tables below ``root``.
 
-    ``root/deltas/run=<B>/attempt=<id>/{posts,comments}`` holds the
-    rows one application of run ``B`` produced; ``root/commits/run=<B>`` is
-    written only after both, so a run stopped half-way has no commit
-    and is applied again (under a new attempt) on restart.
+    Runs are applied in attempts.  ``root/deltas/<attempt>/{posts,comments}``
+    holds the rows that an attempt produced; only then does one file in
+    ``root/commits`` name its runs.  Runs of a stopped attempt have no commit
+    and are applied again on restart.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed_runs(self) -> list[int]:
+    def _newest_attempts(self) -> list[tuple[int, str]]:
+        """Every committed run with its newest attempt (one pair per run reaches the driver)."""
         folder = f"{self.root}/commits"
-        names = [n for n in storage.list_dirs(self.spark, folder) if n.startswith("run=")]
-        return sorted(int(n.split("=", 1)[1]) for n in names if storage.is_complete(self.spark, f"{folder}/{n}"))
+        if not storage.path_exists(self.spark, folder):
+            return []
+        commits = self.spark.read.schema(_COMMIT).parquet(folder)
+        newest = commits.groupBy("run").agg(F.max_by("attempt", F.struct("version", "attempt")).alias("attempt"))
+        return sorted((r["run"], r["attempt"]) for r in newest.collect())
 
-    def _committed_attempt(self, run: int) -> str:
-        """The attempt of the newest commit of ``run`` (attempts committed
-        with the same version hold the same rows)."""
-        record = storage.read_table(self.spark, f"{self.root}/commits/run={run}")
-        return record.orderBy(F.col("version").desc(), F.col("attempt").desc()).first()["attempt"]
+    def committed_runs(self) -> list[int]:
+        return [run for run, _ in self._newest_attempts()]
 
-    def apply_run(
+    def apply_runs(
         self,
-        run: int,
+        runs: Sequence[int],
         raw_posts: DataFrame,
         raw_comments: DataFrame,
         targets: Sequence[str] = feed.DEFAULT_TARGETS,
         limit: int | None = feed.DEFAULT_LIMIT,
         version: int = 0,
     ) -> dict[str, int]:
-        """Write run ``run``'s delta from the rows of that run and commit it.
+        """Write the delta of ``runs`` from all their rows, in one pass over the feed, and commit it.
 
-        The delta is the run's kept observations collapsed to one row per
-        item (each row keeping every username and symbol of the run).  A
-        later commit with a higher ``version`` supersedes earlier ones, as
+        The delta is the kept observations collapsed to one row per item and
+        run (each row keeping every username and symbol of the run).  A later
+        commit of a run with a higher ``version`` supersedes earlier ones, as
         when a stream has received more rows of the run."""
-        posts = raw_posts.where(F.col("batch_id") == F.lit(run))
-        comments = raw_comments.where(F.col("batch_id") == F.lit(run))
-        kept_posts = feed.kept_posts(posts, targets, limit)
-        kept_comments = feed.kept_comments(comments, kept_posts)
-        post_obs = post_observations(kept_posts)
-        comment_obs = comment_observations(kept_comments)
+        chosen = F.col("batch_id").isin(list(runs))
+        kept_posts = feed.kept_posts(raw_posts.where(chosen), targets, limit)
+        kept_comments = feed.kept_comments(raw_comments.where(chosen), kept_posts)
         attempt = uuid.uuid4().hex
-        folder = f"{self.root}/deltas/run={run}/attempt={attempt}"
+        rows = {
+            "posts": merge_posts(None, post_observations(kept_posts), by_run=True),
+            "comments": merge_comments(None, comment_observations(kept_comments), by_run=True),
+        }
         counts = {
-            "posts": storage.write_table(merge_posts(None, post_obs), f"{folder}/posts"),
-            "comments": storage.write_table(merge_comments(None, comment_obs), f"{folder}/comments"),
+            name: storage.write_table(df.withColumn("attempt", F.lit(attempt)), f"{self.root}/deltas/{attempt}/{name}")
+            for name, df in rows.items()
         }
-        record = self.spark.createDataFrame([(run, attempt, version)], "run long, attempt string, version long")
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run={run}")
+        # A single file, so that the commit of all runs appears at once.
+        record = self.spark.createDataFrame([(run, attempt, version) for run in runs], _COMMIT)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return counts
 
-    def _deltas(self, name: str, columns: Sequence[str]) -> DataFrame | None:
-        frames = [
-            storage.read_table(self.spark, f"{self.root}/deltas/run={run}/attempt={self._committed_attempt(run)}/{name}")
-            for run in self.committed_runs()
-        ]
-        if not frames:
-            return None
-        out = frames[0].select(*columns)
-        for frame in frames[1:]:
-            out = out.unionByName(frame.select(*columns))
-        return out
-
     def tables(self, targets: Sequence[str] = feed.DEFAULT_TARGETS) -> IngestTables:
-        """The current tables: the merge of every committed delta."""
-        post_rows = self._deltas("posts", STORED_POSTS_COLUMNS)
-        comment_rows = self._deltas("comments", STORED_COMMENTS_COLUMNS)
-        if post_rows is None:
+        """The current tables: the merge of every run's newest delta."""
+        newest = self._newest_attempts()
+        if not newest:
             raise ValueError(f"no committed run in {self.root}")
-        posts = merge_posts(None, post_rows)
-        comments = merge_comments(None, comment_rows)
+        attempts = sorted({attempt for _, attempt in newest})
+        # One pair per run, however many rows the runs hold.
+        current = F.broadcast(self.spark.createDataFrame(newest, "first_batch_id long, attempt string"))
+
+        def rows(name: str, columns: Sequence[str]) -> DataFrame:
+            deltas = self.spark.read.parquet(*[f"{self.root}/deltas/{attempt}/{name}" for attempt in attempts])
+            return deltas.join(current, ["first_batch_id", "attempt"], "left_semi").select(*columns)
+
+        posts = merge_posts(None, rows("posts", STORED_POSTS_COLUMNS))
+        comments = merge_comments(None, rows("comments", STORED_COMMENTS_COLUMNS))
         return with_dimensions(self.spark, None, posts, comments, targets)
 
 
@@ -237,6 +236,6 @@ def ingest_run_by_run(
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        store.apply_run(run, raw_posts, raw_comments, targets, limit)
+        store.apply_runs([run], raw_posts, raw_comments, targets, limit)
         applied += 1
     return store

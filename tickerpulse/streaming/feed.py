@@ -78,9 +78,8 @@ class FeedState:
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def apply(self, runs: Sequence[int], epoch: int, targets: Sequence[str], limit: int | None) -> None:
-        posts, comments = self.bronze("raw_posts"), self.bronze("raw_comments")
-        for run in runs:
-            self.store.apply_run(run, posts, comments, targets, limit, version=epoch)
+        if runs:
+            self.store.apply_runs(runs, self.bronze("raw_posts"), self.bronze("raw_comments"), targets, limit, version=epoch)
 
 
 def _run_stream(spark, stream: DataFrame, checkpoint: str, handler) -> None:

@@ -2,8 +2,8 @@
 
 Each source is a queue of tokens.  A window is a batch of consecutive
 sequences, and deficit round-robin fills it: every source earns credit in
-proportion to its share of the corpus, spends it on whole tokens, and carries
-what is left into the next window.  The queues are first split into shares of
+proportion to its target (by default its share of the corpus), spends it on
+whole tokens, and carries what is left into the next window.  The queues are first split into shares of
 a few million tokens that hold every source in the same proportion, so any
 number of tasks can fill windows at once; the fraction of a token that a share
 still owes a source is carried into the next share as starting credit.
@@ -115,11 +115,16 @@ def round_robin(left: np.ndarray, share: np.ndarray, credit: np.ndarray, window:
     """Tokens that each source gives to each window (windows x sources).
 
     ``left`` are the queue lengths, ``share`` the target proportions and
-    ``credit`` what each source is owed at the start."""
-    left, credit, rows = left.copy(), credit - credit.mean(), []
+    ``credit`` what each source is owed at the start.  Once a source has run
+    out, the others keep their proportions to each other."""
+    left, rows = left.copy(), []
     while (total := int(left.sum())) > 0:
         room = min(window, total)
-        credit += room * share
+        able = left > 0
+        credit = np.where(able, credit - credit[able].mean(), 0)
+        weight = np.where(able, share, 0)
+        weight = weight if weight.any() else left
+        credit += room * weight / weight.sum()
         take = np.clip(np.floor(credit).astype(np.int64), 0, left)
         while gap := room - int(take.sum()):
             able = np.flatnonzero(take < left if gap > 0 else take > 0)
@@ -171,11 +176,15 @@ def fill_share(rows: pd.DataFrame, sequence: int, window: int) -> pd.DataFrame:
     })
 
 
-def _plan(tokenized: DataFrame, sequence: int, window: int, share_tokens: int) -> DataFrame:
+def _plan(tokenized: DataFrame, sequence: int, window: int, share_tokens: int, targets: dict[str, float]) -> DataFrame:
     """Where every piece of every document goes, from the token counts alone."""
     counts = tokenized.select("part", "row", "source", "queued", "tokens")
     by_part = saved(counts.groupBy("part", "source").agg(F.sum("tokens").alias("tokens")), "packing-counts")
-    total = by_part.agg(F.sum("tokens")).first()[0] or 0
+    named = F.col("source").isin(list(targets))
+    total, others = (n or 0 for n in by_part.agg(F.sum("tokens"), F.sum(F.when(~named, F.col("tokens")))).first())
+    target = F.col("queue") * F.lit((1 - sum(targets.values())) / max(others, 1))
+    for source, wanted in targets.items():
+        target = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(target)
     shares = max(1, -(-total // share_tokens))
     queues = by_part.groupBy("source").agg(F.sum("tokens").alias("queue"))
     starts = by_part.select(
@@ -192,9 +201,10 @@ def _plan(tokenized: DataFrame, sequence: int, window: int, share_tokens: int) -
         .withColumn("queue_start", F.expr(f"greatest(first, {bound.format('share', shares)})"))
         .withColumn("queue_end", F.expr(f"least(first + tokens, {bound.format('(share + 1)', shares)})"))
         .where("queue_end > queue_start")
+        .withColumn("target", target)
         .selectExpr(
             "share", "part", "row", "source", "queue_start", "queue_start - first AS start",
-            "queue_end - queue_start AS length", f"queue / {max(total, 1)}D AS target",
+            "queue_end - queue_start AS length", "target",
             f"((share * (queue % {shares})) % {shares}) / {shares}D AS owed",
         )
     )
@@ -213,6 +223,7 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     window_sequences: int = WINDOW_SEQUENCES,
     share_tokens: int = SHARE_TOKENS,
+    targets: dict[str, float] | None = None,
 ) -> DataFrame:
     """All documents cut into pieces that fill sequences.
 
@@ -221,9 +232,17 @@ def pack(
     null or empty text is one piece of one token.  Rows with the same or no
     doc_id are packed one by one; null sources share a queue with empty ones;
     other columns are ignored.  An empty table gives no pieces.
+
+    ``targets`` names the part of every window's tokens that a source should
+    fill, from 0 to 1 and at most 1 in all.  The other sources divide the rest
+    by their sizes.  As every document is packed, the targets of a share hold
+    until one of its sources runs out.
     """
+    targets = targets or {}
+    if min(targets.values(), default=0) < 0 or sum(targets.values()) > 1 + 1e-9:
+        raise ValueError("targets must be parts of one whole")
     tokenized = saved(tokenize(docs, tokenizer_path), "packing-ids")
-    plan = _plan(tokenized, sequence_tokens, sequence_tokens * window_sequences, share_tokens)
+    plan = _plan(tokenized, sequence_tokens, sequence_tokens * window_sequences, share_tokens, targets)
     pieces = plan.groupBy("part", "row").agg(
         F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")
     )

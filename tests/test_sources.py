@@ -7,7 +7,7 @@ from tickerpulse.jobs import common
 from tickerpulse.operators import directory
 from tickerpulse.operators.ingest import merge_posts, post_observations
 from tickerpulse.operators import feed
-from tickerpulse.plans.ingest import RunStore, ingest_run_by_run, run_ids
+from tickerpulse.plans.ingest import RunStore, ingest_feed, ingest_run_by_run, run_ids
 from tickerpulse.sources.directory import read_directory_files
 
 # Invented directory files; the second uses CR LF line ends and a different header.
@@ -60,3 +60,31 @@ def test_runs_applied_together_and_replaced_equal_one_ingest(spark, odd_dir):
     once = common.stored(spark, odd_dir).tables
     assert diff(spark_rows(store.tables().posts), spark_rows(once.posts)) is None
     assert diff(spark_rows(store.tables().comments), spark_rows(once.comments)) is None
+
+
+def test_a_backlog_is_derived_in_few_passes_and_committed_run_by_run(spark):
+    # Invented feed: one post seen again in each of seven runs, with a new comment each time.
+    posts = spark.createDataFrame(
+        [(run, 0, "stocks", "p1", None, "ann", f"GME {run}", None, None, None, run, run, 1704110400.0) for run in range(1, 8)],
+        schemas.RAW_POSTS,
+    )
+    comments = spark.createDataFrame(
+        [(run, 0, "comment", f"c{run}", "p1", "t3_p1", "bob", "AMC", run, 1704114000.0) for run in range(1, 8)],
+        schemas.RAW_COMMENTS,
+    )
+    once = ingest_feed(spark, posts, comments).tables
+    for runs_per_pass, passes in ((50, 2), (3, 3)):
+        state = common.output_dir(spark, "test-backlog")
+        assert ingest_run_by_run(spark, posts, comments, state, stop_after=1).committed_runs() == [1]
+        store = ingest_run_by_run(spark, posts, comments, state, runs_per_pass=runs_per_pass)
+        assert store.committed_runs() == list(range(1, 8))
+        assert len(storage.list_dirs(spark, f"{state}/deltas")) == passes
+        assert diff(spark_rows(store.tables().posts), spark_rows(once.posts)) is None
+        assert diff(spark_rows(store.tables().comments), spark_rows(once.comments)) is None
+
+
+def test_each_run_has_a_commit_of_its_own_in_order(spark, small_dir, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    store.apply_runs([3, 1, 2], *common.raw_feed(spark, small_dir))
+    commits = sorted(str(p) for p in (tmp_path / "commits").glob("part-*"))
+    assert [[r["run"] for r in spark.read.parquet(path).collect()] for path in commits] == [[1], [2], [3]]

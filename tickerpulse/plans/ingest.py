@@ -11,6 +11,10 @@ the merge of every committed delta; because the merge is associative and
 idempotent, that equals one ingest over all runs, whatever the order in
 which runs were applied, and a run applied twice changes nothing.  A run
 costs one write of its own rows, never a rewrite of the whole table.
+
+What a run adds depends on its own rows alone, so the deltas of many runs are
+derived in one pass; each run then joins the tables by a commit of its own, in
+ascending order.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ from tickerpulse.operators.ingest import (
     with_dimensions,
 )
 
+#: Runs whose deltas are derived in one pass, and so the most that a restart derives again.
+RUNS_PER_PASS = 50
+
 TABLE_NAMES = ("posts", "comments", "authors", "communities", "tickers", "post_tickers", "comment_tickers")
 
 
@@ -142,9 +149,9 @@ class RunStore:
     """Deltas of the ingest tables below ``root``.
 
     Runs are applied in attempts.  ``root/deltas/<attempt>/{posts,comments}``
-    holds the rows that an attempt produced; only then does one file in
-    ``root/commits`` name its runs.  Runs of a stopped attempt have no commit
-    and are applied again on restart.
+    holds the rows that an attempt produced; only then does ``root/commits``
+    get one file per run, in ascending order.  Runs that a stopped attempt has
+    not committed are applied again on restart.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -172,7 +179,8 @@ class RunStore:
         limit: int | None = feed.DEFAULT_LIMIT,
         version: int = 0,
     ) -> dict[str, int]:
-        """Write the delta of ``runs`` from all their rows, in one pass over the feed, and commit it.
+        """Write the deltas of ``runs`` from all their rows, in one pass over
+        the feed, and commit run after run.
 
         The delta is the kept observations collapsed to one row per item and
         run (each row keeping every username and symbol of the run).  A later
@@ -190,9 +198,11 @@ class RunStore:
             name: storage.write_table(df.withColumn("attempt", F.lit(attempt)), f"{self.root}/deltas/{attempt}/{name}")
             for name, df in rows.items()
         }
-        # A single file, so that the commit of all runs appears at once.
-        record = self.spark.createDataFrame([(run, attempt, version) for run in runs], _COMMIT)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        # One task writes a file per run, named in this order.
+        records = self.spark.createDataFrame([(run, attempt, version) for run in sorted(runs)], _COMMIT).coalesce(1)
+        prepared = f"{self.root}/deltas/{attempt}/commits"
+        records.sortWithinPartitions("run").write.option("maxRecordsPerFile", 1).parquet(prepared)
+        storage.publish_in_order(self.spark, prepared, f"{self.root}/commits")
         return counts
 
     def tables(self, targets: Sequence[str] = feed.DEFAULT_TARGETS) -> IngestTables:
@@ -213,6 +223,14 @@ class RunStore:
         return with_dimensions(self.spark, None, posts, comments, targets)
 
 
+def _by_run(spark: SparkSession, raw: DataFrame, runs: Sequence[int], folder: str) -> DataFrame:
+    """The feed rows of ``runs``, written in the order of their runs, so that a
+    pass over some runs reads little else."""
+    chosen = raw.where(F.col("batch_id").between(min(runs), max(runs)))
+    storage.write_table(chosen.repartitionByRange("batch_id", "seq").sortWithinPartitions("batch_id", "seq"), folder)
+    return storage.read_table(spark, folder)
+
+
 def ingest_run_by_run(
     spark: SparkSession,
     raw_posts: DataFrame,
@@ -221,21 +239,23 @@ def ingest_run_by_run(
     targets: Sequence[str] = feed.DEFAULT_TARGETS,
     limit: int | None = feed.DEFAULT_LIMIT,
     stop_after: int | None = None,
+    runs_per_pass: int = RUNS_PER_PASS,
 ) -> RunStore:
-    """Apply the feed one run at a time, ascending, committing each run.
+    """Apply the feed run by run, ascending, committing each run.
 
     Runs already committed in ``state_dir`` are skipped, so calling this
     again after a stop resumes after the last committed run.  ``stop_after``
-    ends the call after that many newly applied runs.
+    ends the call after that many newly applied runs.  The rows of
+    ``runs_per_pass`` runs are derived together; with more runs to apply, the
+    feed is first sorted by run, so that the passes do not each read all of it.
     """
     store = RunStore(spark, state_dir)
     done = set(store.committed_runs())
-    applied = 0
-    for run in run_ids(raw_posts, raw_comments):
-        if run in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        store.apply_runs([run], raw_posts, raw_comments, targets, limit)
-        applied += 1
+    todo = [run for run in run_ids(raw_posts, raw_comments) if run not in done][:stop_after]
+    if len(todo) > runs_per_pass:
+        landed = f"{store.root}/landed/{uuid.uuid4().hex}"
+        raw_posts = _by_run(spark, raw_posts, todo, f"{landed}/posts")
+        raw_comments = _by_run(spark, raw_comments, todo, f"{landed}/comments")
+    for start in range(0, len(todo), runs_per_pass):
+        store.apply_runs(todo[start : start + runs_per_pass], raw_posts, raw_comments, targets, limit)
     return store

@@ -60,6 +60,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
+def publish_in_order(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files of ``source``, which this run wrote, into the folder
+    ``target`` one by one, in the order of their names.
+
+    Each file appears whole or not at all, so a stop leaves the first ones moved."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path(target))
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path(source)))
+    for name in names:
+        if name.startswith("part-") and not fs.rename(hadoop_path(f"{source}/{name}"), hadoop_path(f"{target}/{name}")):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
 def move_part_file(spark: SparkSession, folder: str, path: str) -> None:
     """Put the only part file of ``folder``, which this run wrote, in the place
     of ``path`` in one step, and drop what is left of the folder."""

@@ -82,6 +82,20 @@ def test_daily_after_each_run(spark, two_runs):
     assert diff(got, _dated(EXPECTED_DAILY)) is None
 
 
+def test_unchanged_days_are_repeated_after_the_last_shuffle(spark):
+    # Invented: one post, seen in the first of forty runs only.
+    post = [("p1", 1, 0, 5, ["GME"])]
+    obs = spark.createDataFrame(post, "post_id string, last_batch_id long, last_seq long, score long, tickers array<string>")
+    facts = spark.createDataFrame([("p1", dt.date(2024, 1, 1), 0.5)], "post_id string, date date, s double")
+    as_comment = {"post_id": "comment_id"}
+    daily = rollup.daily_after_each_run(
+        obs, obs.limit(0).withColumnsRenamed(as_comment), facts, facts.withColumnsRenamed(as_comment), list(range(1, 41))
+    )
+    assert spark_rows(daily) == [(run, "GME", dt.date(2024, 1, 1), 0.5, 1, 5) for run in range(1, 41)]
+    above, found, _ = daily._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence(")
+    assert found and "Exchange hashpartitioning" not in above
+
+
 def test_daily_sentiment_is_the_last_run(spark, two_runs):
     got = spark_rows(rollup_jobs.daily_sentiment(spark, two_runs))
     last = [r[1:] for r in _dated(EXPECTED_DAILY) if r[0] == 2]
@@ -102,6 +116,14 @@ def test_stored_state_after_two_runs(spark, two_runs):
     assert (p3["title"], p3["selftext"], p3["score"]) == ("", "", 0)
 
 
+def test_observations_for_scoring_merge_to_the_stored_items(spark, two_runs):
+    observations = common.observations_for_scoring(spark, two_runs, common.output_dir(spark, "test-observations"))
+    assert not {"raw_json", "url", "permalink"} & {c for rows in observations for c in rows.columns}
+    merged, stored = common.merged_observations(*observations), common.stored(spark, two_runs).tables
+    assert diff(spark_rows(merged.posts), spark_rows(stored.posts.select(merged.posts.columns))) is None
+    assert diff(spark_rows(merged.comments), spark_rows(stored.comments.select(merged.comments.columns))) is None
+
+
 def test_selection_modes(spark, two_runs):
     as_of = "2024-01-15 23:59:59"
     unscored_posts = read_table(spark, two_runs, "post_scores").where("post_id = 'p2'")

@@ -57,6 +57,9 @@ def stored(
 ROLLUP_POST_CONTENT = ("community", "username", "created_utc")
 ROLLUP_COMMENT_CONTENT = ("post_id", "username", "created_utc")
 
+#: First-observation columns that scoring reads, per kind of item.
+TEXT_CONTENT = (("title", "selftext", "created_utc"), ("body", "created_utc"))
+
 
 def stored_for_rollups(
     spark: SparkSession,
@@ -77,6 +80,30 @@ def stored_for_rollups(
     return IngestResult(IngestTables(lean_posts, lean_comments, None, None, None), None, kept_posts, kept_comments)
 
 
+def observations_for_scoring(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Kept post and comment observations in stored-row form, with texts but
+    without audit JSON and links to pages; written once below ``folder``.
+
+    Finding the comments of kept posts shuffles every landed body, so jobs that
+    merge the observations more than once read these files instead."""
+    posts, comments = raw_feed(spark, tables_dir)
+    unread = ("raw_json", "url", "permalink")
+    post_obs = persist(spark, post_observations(feed.kept_posts(posts)).drop(*unread), folder, "post_observations")
+    kept = post_obs.select(F.col("last_batch_id").alias("batch_id"), F.col("post_id").alias("id"))
+    comment_obs = comment_observations(feed.kept_comments(comments, kept)).drop(*unread)
+    return post_obs, persist(spark, comment_obs, folder, "comment_observations")
+
+
+def merged_observations(
+    post_obs: DataFrame, comment_obs: DataFrame, content: tuple[Sequence[str], Sequence[str]] = TEXT_CONTENT
+) -> IngestTables:
+    """Stored posts and comments with the ``content`` of their first observation
+    (of posts, of comments), latest counters and links.  Dimension tables are
+    not built."""
+    posts, comments = merge_posts(None, post_obs, content[0]), merge_comments(None, comment_obs, content[1])
+    return IngestTables(posts, comments, None, None, None)
+
+
 def feed_clock(raw_posts: DataFrame, raw_comments: DataFrame) -> Column:
     """The newest creation time in the landed feed, as a timestamp literal.
 

@@ -14,10 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.jobs.common import log, output_dir, persist, raw_feed, run_time, stored, stored_for_rollups, table
+from tickerpulse.jobs.common import (
+    log,
+    merged_observations,
+    observations_for_scoring,
+    output_dir,
+    persist,
+    raw_feed,
+    run_time,
+    stored,
+    stored_for_rollups,
+    table,
+)
 from tickerpulse.jobs.symbols import directory_data_lines, listed_symbols, symbol_universe
 from tickerpulse.operators import rollup, scoring
-from tickerpulse.operators.ingest import comment_observations, post_observations
 from tickerpulse.operators.model import ClassifierFactory, punctuation_classifier_factory
 from tickerpulse.plans import refresh
 
@@ -111,16 +121,15 @@ def daily_after_each_batch(spark: SparkSession, tables_dir: str, as_of=None) ->
     rollup as a full refresh over the runs up to each run would leave it."""
     posts, comments = raw_feed(spark, tables_dir)
     clock = run_time(as_of, posts, comments)
-    result = stored(spark, tables_dir)
-    post_obs = post_observations(result.kept_posts)
-    comment_obs = comment_observations(result.kept_comments)
+    post_obs, comment_obs = observations_for_scoring(spark, tables_dir, output_dir(spark, "daily-after-each-run"))
+    tables = merged_observations(post_obs, comment_obs)
     post_scores, comment_scores = _scores(spark, tables_dir)
     lexicon = table(spark, tables_dir, "lexicon")
-    scores_p = refresh.effective_scores(result.tables.posts, post_scores, lexicon, "posts", clock)
-    scores_c = refresh.effective_scores(result.tables.comments, comment_scores, lexicon, "comments", clock)
-    facts_p = refresh.item_facts(result.tables.posts, scores_p, "post_id")
-    facts_c = refresh.item_facts(result.tables.comments, scores_c, "comment_id")
-    runs = [int(r[0]) for r in result.kept_posts.select("batch_id").distinct().collect()]
+    scores_p = refresh.effective_scores(tables.posts, post_scores, lexicon, "posts", clock)
+    scores_c = refresh.effective_scores(tables.comments, comment_scores, lexicon, "comments", clock)
+    facts_p = refresh.item_facts(tables.posts, scores_p, "post_id")
+    facts_c = refresh.item_facts(tables.comments, scores_c, "comment_id")
+    runs = [int(r[0]) for r in post_obs.select("last_batch_id").distinct().collect()]
     return rollup.daily_after_each_run(post_obs, comment_obs, facts_p, facts_c, runs)
 
 

@@ -301,23 +301,24 @@ def _contribution_deltas(states: DataFrame, key: str, facts: DataFrame) -> DataF
         F.lag("w").over(prev).alias("prev_w"),
         F.lag("tickers").over(prev).alias("prev_tickers"),
     ).join(facts, key)
-    plus = with_prev.select(
-        F.explode("tickers").alias("ticker"),
+    def change(linked: str, weight: Column, n: int) -> Column:
+        return F.struct(F.col(linked).alias("linked"), weight.alias("weight"), F.lit(n).cast("long").alias("n"))
+
+    # One pass gives both signs; an item's first run has no previous links to take out.
+    changes = with_prev.select(
         "date",
         "run",
-        weighted_product(F.col("s"), F.col("w")).alias("sw"),
-        F.lit(1).cast("long").alias("n"),
-        F.col("w").alias("weight"),
+        "s",
+        F.inline(F.array(change("tickers", F.col("w"), 1), change("prev_tickers", -F.col("prev_w"), -1))),
     )
-    minus = with_prev.where(F.col("prev_tickers").isNotNull()).select(
-        F.explode("prev_tickers").alias("ticker"),
+    return changes.select(
+        F.explode("linked").alias("ticker"),
         "date",
         "run",
-        (-weighted_product(F.col("s"), F.col("prev_w"))).cast(WEIGHTED_SUM_TYPE).alias("sw"),
-        F.lit(-1).cast("long").alias("n"),
-        (-F.col("prev_w")).alias("weight"),
+        weighted_product(F.col("s"), F.col("weight")).alias("sw"),
+        "n",
+        "weight",
     )
-    return plus.unionByName(minus)
 
 
 def daily_after_each_run(
@@ -335,8 +336,10 @@ def daily_after_each_run(
     ``tickers``); ``*_facts`` give each item's fixed ``date`` and ``s``.
     Rather than re-running the rollup once per run, each item's change in
     contribution is summed per ``(ticker, date, run)`` and the exact
-    decimal deltas are accumulated over the runs of each ``(ticker, date)``;
-    only groups the output holds are ever expanded per run.
+    decimal deltas are accumulated over the runs of each ``(ticker, date)``.
+    A sum holds until the next run that changes it; it is repeated for the
+    runs between only after the last shuffle, as the output grows with runs
+    times groups.
     """
     deltas = _contribution_deltas(_item_runs(post_observations, "post_id"), "post_id", post_facts).unionByName(
         _contribution_deltas(_item_runs(comment_observations, "comment_id"), "comment_id", comment_facts)
@@ -344,18 +347,22 @@ def daily_after_each_run(
     per_run = deltas.groupBy("ticker", "date", "run").agg(
         F.sum("sw").alias("sw"), F.sum("n").alias("n"), F.sum("weight").alias("weight")
     )
-    run_list = F.array(*[F.lit(int(r)).cast("long") for r in sorted(runs)])
-    first = per_run.groupBy("ticker", "date").agg(F.min("run").alias("first_run"))
-    grid = first.select(
-        "ticker", "date", F.explode(F.filter(run_list, lambda r: r >= F.col("first_run"))).alias("run")
-    )
-    upto = Window.partitionBy("ticker", "date").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = grid.join(per_run, ["ticker", "date", "run"], "left").select(
-        F.col("run").alias("after_batch"),
+    spark = per_run.sparkSession
+    places = F.broadcast(spark.createDataFrame(list(enumerate(sorted(runs))), "place long, run long"))
+    group = Window.partitionBy("ticker", "date").orderBy("run")
+    upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_run.join(places, "run").select(
         "ticker",
         "date",
-        F.sum(F.coalesce("sw", F.lit(0).cast(WEIGHTED_SUM_TYPE))).over(upto).alias("sw"),
-        F.sum(F.coalesce("n", F.lit(0).cast("long"))).over(upto).alias("count"),
-        F.sum(F.coalesce("weight", F.lit(0).cast("long"))).over(upto).alias("weight_sum"),
+        "place",
+        F.lead("place", 1, len(runs)).over(group).alias("next_place"),
+        F.sum("sw").over(upto).alias("sw"),
+        F.sum("n").over(upto).alias("count"),
+        F.sum("weight").over(upto).alias("weight_sum"),
+    )
+    held = running.where(F.col("count") > 0).select(
+        "ticker", "date", *_measures(), F.explode(F.sequence("place", F.col("next_place") - 1)).alias("place")
+    )
+    return held.join(places, "place").select(
+        F.col("run").alias("after_batch"), "ticker", "date", "sentiment", "count", "weight_sum"
     )
-    return running.where(F.col("count") > 0).select("after_batch", "ticker", "date", *_measures())

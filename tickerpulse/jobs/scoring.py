@@ -17,12 +17,13 @@ from tickerpulse.functions.sentiment import signed_sentiment as signed
 from tickerpulse.jobs.common import (
     both_kinds,
     log,
+    merged_observations,
+    observations_for_scoring,
     output_dir,
     persist,
     raw_feed,
     run_time,
     stored,
-    stored_for_rollups,
     table,
 )
 from tickerpulse.operators import lexicon as lex
@@ -261,11 +262,13 @@ def backfill_model_scores(
     by default."""
     clock = run_time(as_of, *raw_feed(spark, tables_dir))
     folder = output_dir(spark, "backfill")
-    tables, scores = stored(spark, tables_dir).tables, []
+    observations = observations_for_scoring(spark, tables_dir, folder)
+    tables, scores = merged_observations(*observations), []
     for name, items in (("posts", tables.posts), ("comments", tables.comments)):
         current = _scores_of(spark, tables_dir, name)
         next_scores, classified = backfill(spark, items, current, name, clock, folder, model)
         log.info("classified %d %s", classified, name)
         scores.append(next_scores)
-    lean = stored_for_rollups(spark, tables_dir).tables
-    return persist(spark, daily_table(lean, *scores, table(spark, tables_dir, "daily_history")), folder, "daily_sentiment")
+    textless = merged_observations(*observations, (["created_utc"], ["created_utc"]))
+    daily = daily_table(textless, *scores, table(spark, tables_dir, "daily_history"))
+    return persist(spark, daily, folder, "daily_sentiment")
